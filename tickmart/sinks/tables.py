@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 from tickmart.functions.clock import utc_date
 
 
-def write_partitioned_by_date(df: DataFrame, path: str, ts_col: str = "timestamp", mode: str = "errorifexists") -> None:
+def write_partitioned_by_date(
+    df: DataFrame, path: str, ts_col: str = "timestamp", mode: str = "errorifexists", order: list[str] | None = None
+) -> None:
     """Write ``df`` as Parquet partitioned by the UTC ``date`` of ``ts_col``.
 
     Rows are clustered by date before the write, so each task writes few
@@ -19,7 +21,7 @@ def write_partitioned_by_date(df: DataFrame, path: str, ts_col: str = "timestamp
     dated = df if "date" in df.columns else df.withColumn("date", utc_date(ts_col))
     (
         dated.hint("rebalance", "date")
-        .sortWithinPartitions("date", *[c for c in ("symbol", ts_col) if c in dated.columns])
+        .sortWithinPartitions("date", *(order or [c for c in ("symbol", ts_col) if c in dated.columns]))
         .write.mode(mode)
         .partitionBy("date")
         .parquet(path)
