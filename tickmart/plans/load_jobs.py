@@ -13,6 +13,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import DateType, StringType, StructField, StructType
 
 from tickmart.functions.clock import utc_date
 from tickmart.functions.stamps import bronze_file_name
@@ -23,22 +24,17 @@ from tickmart.plans.publish_jobs import publish_daily_mart, read_daily_mart
 from tickmart.schema import BAR_COLUMNS, BAR_SCHEMA
 from tickmart.session import run_folder
 from tickmart.sinks import gold, search
-from tickmart.sinks.bronze import _file_system, land_bars_csv
+from tickmart.sinks.bronze import land_bars_csv
+from tickmart.sinks.paths import path_exists
 from tickmart.sinks.tables import touched_dates
 from tickmart.sources.bronze import read_bronze_typed
 from tickmart.sources.tables import read_table
-from pyspark.sql.types import DateType, StringType, StructField, StructType
 
 SILVER_LANDED_SCHEMA = StructType(
     BAR_SCHEMA.fields + [StructField("file_name", StringType()), StructField("date", DateType())]
 )
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    _, p, fs = _file_system(spark, path)
-    return fs.exists(p)
-
-
 def landed_response_bars(responses: DataFrame) -> DataFrame:
     """Bars of successful responses with the bronze file each lands in."""
     return feed.parse_responses(responses).withColumn("file_name", bronze_file_name("requested_at", "symbol"))
@@ -66,10 +62,10 @@ def land_and_refresh(spark: SparkSession, bars: DataFrame, store: DailyStore, in
     by the exact dedup in the mart.  Returns the touched dates.
     """
     land_bars_csv(spark, bars, store.bronze, if_exists="skip")
-    if not _exists(spark, store.bronze):
+    if not path_exists(spark, store.bronze):
         return []
     landed = read_bronze_typed(spark, store.bronze)
-    if _exists(spark, store.ledger):
+    if path_exists(spark, store.ledger):
         landed = landed.join(spark.read.parquet(store.ledger), "file_name", "left_anti")
     fresh = landed.withColumn("date", utc_date("timestamp")).checkpoint()
     dates = touched_dates(fresh)
@@ -175,7 +171,7 @@ def next_state(responses: DataFrame, state: DataFrame | None) -> DataFrame:
 def run_catch_up(spark: SparkSession, responses: DataFrame, store: DailyStore, interval_minutes: int) -> list:
     """One catch-up run: contribute bars per the remembered last loaded day,
     land them, refresh touched dates, then remember the new last days."""
-    state = spark.read.parquet(store.state).checkpoint() if _exists(spark, store.state) else None
+    state = spark.read.parquet(store.state).checkpoint() if path_exists(spark, store.state) else None
     dates = land_and_refresh(spark, catch_up_bars(responses, state), store, interval_minutes)
     next_state(responses, state).coalesce(1).write.mode("overwrite").parquet(store.state)
     return dates

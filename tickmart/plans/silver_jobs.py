@@ -10,7 +10,7 @@ from tickmart.operators import dedup
 from tickmart.plans.bar_jobs import DEDUP_LATEST_SQL
 from tickmart.schema import BAR_COLUMNS, SILVER_SCHEMA
 from tickmart.session import run_folder
-from tickmart.sinks.bronze import _file_system
+from tickmart.sinks.paths import path_exists
 from tickmart.sinks.tables import replace_date_partitions, touched_dates, write_partitioned_by_date
 from tickmart.sources.tables import read_table
 
@@ -44,11 +44,6 @@ def _winners(rows: DataFrame) -> DataFrame:
     )
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    _, p, fs = _file_system(spark, path)
-    return fs.exists(p)
-
-
 def merge_loads(spark: SparkSession, bars: DataFrame, loads: DataFrame, silver_path: str, ledger_path: str) -> list:
     """Upsert a batch of loads into the silver table by (timestamp, symbol).
 
@@ -59,7 +54,7 @@ def merge_loads(spark: SparkSession, bars: DataFrame, loads: DataFrame, silver_p
     rewritten; the merged loads are then recorded.  Returns the touched dates.
     """
     batch_loads = loads.select("load_id", "landed_at")
-    if _exists(spark, ledger_path):
+    if path_exists(spark, ledger_path):
         batch_loads = batch_loads.join(spark.read.parquet(ledger_path), "load_id", "left_anti")
     rows = bars.join(batch_loads, "load_id")
     incoming = _winners(rows).withColumn("date", utc_date("timestamp"))
@@ -67,7 +62,7 @@ def merge_loads(spark: SparkSession, bars: DataFrame, loads: DataFrame, silver_p
     dates = touched_dates(incoming)
     if dates:
         merged = incoming
-        if _exists(spark, silver_path):
+        if path_exists(spark, silver_path):
             stored = spark.read.parquet(silver_path).where(F.col("date").isin(dates))
             merged = _winners(stored.unionByName(incoming.drop("date"), allowMissingColumns=True).drop("date")).withColumn(
                 "date", utc_date("timestamp")
