@@ -16,7 +16,8 @@ TABLES = [
 
 def duck_rows(sql: str, tables_dir: str):
     con = duckdb.connect()
-    con.execute("SET TimeZone = 'UTC'")
+    # A zone with daylight saving, so the SQL is shown not to depend on it.
+    con.execute("SET TimeZone = 'America/New_York'")
     for t in TABLES:
         path = os.path.join(tables_dir, f"{t}.parquet")
         if os.path.exists(path):

@@ -7,15 +7,11 @@ from tickmart.plans.mart_jobs import DAILY_MART_SQL
 from tickmart.plans.trade_jobs import TRADE_BARS_15M_SQL, TRADES_DEDUP_SQL
 from tickmart.streaming import daily_mart_stream, raw_totals_stream, trade_streams
 
-SYMBOL_VOLUME_SQL = """
-SELECT symbol, CAST(sum(size) AS BIGINT) AS volume, count(*) AS trades FROM (SELECT DISTINCT * FROM trades) GROUP BY symbol
-"""
-
 CASES = [
     (daily_mart_stream.streaming_daily_mart, DAILY_MART_SQL),
     (raw_totals_stream.streaming_raw_volume_totals, RAW_VOLUME_TOTALS_SQL),
     (trade_streams.streaming_trade_dedup, TRADES_DEDUP_SQL),
-    (trade_streams.streaming_symbol_volume, SYMBOL_VOLUME_SQL),
+    (trade_streams.streaming_symbol_volume, trade_streams.SYMBOL_VOLUME_SQL),
     (trade_streams.streaming_trade_bars, TRADE_BARS_15M_SQL),
 ]
 

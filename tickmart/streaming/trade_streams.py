@@ -174,3 +174,9 @@ def streaming_trade_bars_watermarked(spark: SparkSession, tables_dir: str, laten
 
     land_and_stream(arrival_waves(spark, tables_dir, arrivals), build)
     return spark.read.parquet(out).select(*BAR_COLUMNS)
+
+
+# Reference SQL (DuckDB) of the running volume once the whole stream is read.
+SYMBOL_VOLUME_SQL = """
+SELECT symbol, CAST(sum(size) AS BIGINT) AS volume, count(*) AS trades FROM (SELECT DISTINCT * FROM trades) GROUP BY symbol
+"""
