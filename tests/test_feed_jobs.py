@@ -17,3 +17,8 @@ CASES = [
 def test_matches_reference_sql(spark, scale, job, sql):
     d = tables(scale)
     assert_same(job(spark, d), sql, d)
+
+
+def test_quote_feed_replay_matches_recorded_responses(spark):
+    d = tables("sf0.01")
+    assert_same(J.scan_quote_feed(spark, d), J.SCAN_QUOTE_FEED_SQL, d)

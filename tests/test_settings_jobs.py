@@ -63,3 +63,9 @@ def test_applying_changes_twice_changes_nothing(spark):
     once = S.apply_changes(base, J._changes(spark, d))
     twice = S.apply_changes(once, J._changes(spark, d))
     assert sorted(map(tuple, once.collect())) == sorted(map(tuple, twice.collect()))
+
+
+def test_upsert_changes_only_the_given_keys(spark):
+    s = _settings(spark, [("interval_minutes", "15"), ("object_storage", "hdfs")])
+    out = S.upsert(s, _settings(spark, [("object_storage", "s3"), ("jar_path", "/x.jar")]))
+    assert sorted(map(tuple, out.collect())) == [("interval_minutes", "15"), ("jar_path", "/x.jar"), ("object_storage", "s3")]

@@ -19,6 +19,11 @@ INTRADAY = "INTRADAY"
 MONTHLY = "MONTHLY"
 
 
+def tag_symbol(rows: DataFrame, symbol: str) -> DataFrame:
+    """Append the requested symbol as the last column of fetched rows."""
+    return rows.withColumn("symbol", F.lit(symbol))
+
+
 def successful(responses: DataFrame) -> DataFrame:
     return responses.where((F.col("status") == OK) & F.col("body").isNotNull())
 

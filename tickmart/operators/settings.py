@@ -65,6 +65,12 @@ def apply_changes(base: DataFrame, changes: DataFrame, until: dt.datetime | None
     )
 
 
+def upsert(settings: DataFrame, updates: DataFrame) -> DataFrame:
+    """Set the keys in ``updates`` to their new values, adding new keys and
+    leaving every other key alone (an update by key, never of all rows)."""
+    return settings.join(updates.select("key"), "key", "left_anti").unionByName(updates.select("key", "value"))
+
+
 def defaults_frame(spark: SparkSession) -> DataFrame:
     return spark.createDataFrame(sorted(DEFAULTS.items()), "key string, default string")
 

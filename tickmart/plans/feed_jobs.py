@@ -68,3 +68,47 @@ SELECT symbol, "timestamp", open, high, low, close, volume FROM (
 """
 
 MONTHLY_SYMBOL_MART_SQL = mart_sql(f"bars AS ({MONTHLY_FEED_BARS_SQL})", daily=False)
+
+
+def scan_quote_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fetch intraday bars for every configured symbol through the quote-feed
+    source, replaying the recorded responses, and tag them with the symbol."""
+    from pyspark.sql import functions as F
+
+    from tickmart.operators import settings as S
+    from tickmart.sources import quote_feed
+    from tickmart.sources.tables import table_path
+
+    quote_feed.register(spark)
+    universe = S.symbol_universe(read_table(spark, tables_dir, "app_settings"))
+    # The configured list is one settings value: a short list the driver
+    # needs to plan one fetch per symbol.
+    symbols = ",".join(sorted(r.symbol for r in universe.collect()))
+    fetched = (
+        spark.read.format("quote_feed")
+        .option("symbols", symbols)
+        .option("function", feed.INTRADAY)
+        .option("transport", "replay")
+        .option("recorded", table_path(tables_dir, "feed_responses"))
+        .load()
+        .withColumn("request_id", F.lit(None).cast("long"))
+    )
+    return feed.parse_responses(fetched).drop("request_id", "requested_at")
+
+
+SCAN_QUOTE_FEED_SQL = r"""
+WITH u AS (SELECT DISTINCT trim(item) AS symbol FROM (
+    SELECT unnest(string_split(value, ',')) AS item FROM (SELECT DISTINCT value FROM app_settings WHERE key = 'symbols'))
+  WHERE trim(item) <> ''),
+r AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY symbol ORDER BY requested_at DESC, request_id DESC) AS rn
+      FROM feed_responses WHERE function = 'INTRADAY' AND symbol IN (SELECT symbol FROM u)) WHERE rn = 1
+      AND status = 200 AND body IS NOT NULL),
+l AS (SELECT symbol, function, unnest(string_split(body, chr(13) || chr(10))) AS line,
+             generate_subscripts(string_split(body, chr(13) || chr(10)), 1) AS i FROM r),
+f AS (SELECT *, string_split(line, ',') AS fs FROM l WHERE i > 1 AND line <> '')
+SELECT function, timezone('UTC', try_strptime(trim(fs[1]), '%Y-%m-%d %H:%M:%S')) AS "timestamp",
+  TRY_CAST(trim(fs[2]) AS DECIMAL(9,4)) AS open, TRY_CAST(trim(fs[3]) AS DECIMAL(9,4)) AS high,
+  TRY_CAST(trim(fs[4]) AS DECIMAL(9,4)) AS low, TRY_CAST(trim(fs[5]) AS DECIMAL(9,4)) AS close,
+  TRY_CAST(trim(fs[6]) AS BIGINT) AS volume, symbol
+FROM f
+"""

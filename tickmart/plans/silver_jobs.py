@@ -28,6 +28,13 @@ def read_silver(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(SILVER_SCHEMA).parquet(path).select(*SILVER_COLUMNS)
 
 
+def bind_view(spark: SparkSession, bars: DataFrame, name: str = "bars") -> DataFrame:
+    """Point one stable view name at whichever bar table the jobs should read
+    (landed files, a database table or the materialised silver table)."""
+    bars.createOrReplaceTempView(name)
+    return spark.table(name)
+
+
 def silver_materialize(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rebuild silver from all landed bars, the latest landing winning per key."""
     path = f"{run_folder(spark, 'silver_materialize')}/silver"
