@@ -25,6 +25,8 @@ def spark():
             "spark.sql.shuffle.partitions": "4",
             "spark.checkpoint.dir": checkpoints,
             "spark.ui.enabled": "false",
+            "spark.ui.showConsoleProgress": "false",
+            "spark.sql.sources.parallelPartitionDiscovery.parallelism": "16",
         },
     )
     session.sparkContext.setLogLevel("ERROR")

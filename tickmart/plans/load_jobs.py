@@ -54,20 +54,26 @@ class DailyStore:
 
 
 def land_and_refresh(spark: SparkSession, bars: DataFrame, store: DailyStore, interval_minutes: int) -> list:
-    """Land bars (files already landed are skipped), add newly landed files
-    to silver, and recompute and republish the daily mart of touched dates.
-
-    Re-running with the same bars lands nothing and changes nothing; after a
-    failure any step can be repeated, because silver duplicates are removed
-    by the exact dedup in the mart.  Returns the touched dates.
+    """Land bars (files already landed are skipped), add this batch's files
+    that silver does not hold yet, and recompute and republish the daily mart
+    of the touched dates.
+
+    Only the batch's own files are read back and only the touched date
+    partitions of silver are scanned, so a run costs what its batch costs,
+    not what the whole history costs.  Re-running with the same bars lands
+    nothing and changes nothing; after a failure the run can be repeated,
+    because a file is added to silver until the ledger records it and silver
+    duplicates are removed by the exact dedup in the mart.  Returns the
+    touched dates.
     """
+    names = {r[0] for r in bars.select("file_name").distinct().collect()}
     land_bars_csv(spark, bars, store.bronze, if_exists="skip")
-    if not path_exists(spark, store.bronze):
+    if path_exists(spark, store.ledger) and names:
+        done = spark.read.parquet(store.ledger).where(F.col("file_name").isin(sorted(names)))
+        names -= {r[0] for r in done.collect()}
+    if not names:
         return []
-    landed = read_bronze_typed(spark, store.bronze)
-    if path_exists(spark, store.ledger):
-        landed = landed.join(spark.read.parquet(store.ledger), "file_name", "left_anti")
-    fresh = landed.withColumn("date", utc_date("timestamp")).checkpoint()
+    fresh = read_bronze_typed(spark, store.bronze, sorted(names)).withColumn("date", utc_date("timestamp")).checkpoint()
     dates = touched_dates(fresh)
     if not dates:
         return []
