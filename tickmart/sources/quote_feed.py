@@ -95,4 +95,11 @@ class QuoteFeedDataSource(DataSource):
 
 
 def register(spark: SparkSession) -> None:
+    """Register the source; its classes travel to executors by value, so
+    workers need no installed copy of this package."""
+    import sys
+
+    from pyspark import cloudpickle
+
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])
     spark.dataSource.register(QuoteFeedDataSource)
