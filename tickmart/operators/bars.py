@@ -33,7 +33,7 @@ def bars_from_trades(trades: DataFrame, bucket: Column) -> DataFrame:
     open/close are the prices of the earliest/latest print by time (ties: the
     smaller/greater trade id); volume sums non-NULL sizes.
     """
-    prints = dedup_trades(trades).where(F.col("price").isNotNull())
+    prints = dedup_trades(trades, ["trade_id", "symbol", "ts", "price", "size"]).where(F.col("price").isNotNull())
     order = K.time_then_long(K.ts_ascending("ts"), "trade_id")
     return (
         prints.groupBy("symbol", bucket.alias("timestamp"))

@@ -54,7 +54,16 @@ def silver_bars(bars: DataFrame, loads: DataFrame) -> DataFrame:
     return dedup_latest(bars, loads).withColumn("date", utc_date("timestamp"))
 
 
-def dedup_trades(trades: DataFrame) -> DataFrame:
-    """One row per ``trade_id``; all copies of an id are identical."""
-    cols = [f.name for f in TRADE_SCHEMA.fields]
-    return trades.select(*cols).dropDuplicates(["trade_id"])
+def dedup_trades(trades: DataFrame, columns: list[str] | None = None) -> DataFrame:
+    """One row per ``trade_id``.
+
+    The feed delivers a print at least once and every copy is identical in
+    all columns, so removing repeated rows keeps exactly one row per id.
+    Written as a plain ``distinct`` it plans as a hash aggregation that drops
+    copies inside each map task before the shuffle; keying on ``trade_id``
+    alone would need ``first()`` over the other columns, which plans as a
+    sort-based aggregation.  ``columns`` (which must include ``trade_id``)
+    narrows the rows first, so only the needed columns are read and shuffled.
+    """
+    cols = columns or [f.name for f in TRADE_SCHEMA.fields]
+    return trades.select(*cols).distinct()

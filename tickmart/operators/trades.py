@@ -15,7 +15,7 @@ def late_prints(trades: DataFrame, bar_minutes: int = 15, grace_minutes: int = 1
     step = bar_minutes * MICROS_PER_MINUTE
     bar_end = floor_micros(micros("ts"), step) + F.lit(step)
     late = micros("received_at") > bar_end + F.lit(grace_minutes * MICROS_PER_MINUTE)
-    prints = dedup_trades(trades).select("symbol", "ts", late.alias("_late"))
+    prints = dedup_trades(trades, ["trade_id", "symbol", "ts", "received_at"]).select("symbol", "ts", late.alias("_late"))
     return prints.groupBy("symbol", epoch_day("ts").alias("_day")).agg(
         F.count("*").alias("trades"), F.count_if("_late").alias("late")
     ).select(
@@ -40,7 +40,7 @@ def approx_size_quantiles(trades: DataFrame, accuracy: int = 10_000) -> DataFram
     ``percentile_approx`` keeps a mergeable sketch per symbol and map task; its
     answers are actual sizes whose rank is within ``1/accuracy`` of the exact one.
     """
-    sizes = dedup_trades(trades).where(F.col("size").isNotNull())
+    sizes = dedup_trades(trades, ["trade_id", "symbol", "size"]).where(F.col("size").isNotNull())
     q = F.percentile_approx("size", [0.5, 0.95], accuracy)
     return sizes.groupBy("symbol").agg(q.alias("_q")).select(
         "symbol", F.col("_q")[0].cast("long").alias("p50"), F.col("_q")[1].cast("long").alias("p95")
