@@ -31,4 +31,5 @@ def test_landing_refuses_to_overwrite(spark):
     land_bars_csv(spark, bars, root)
     with pytest.raises(LandingConflict):
         land_bars_csv(spark, bars, root)
-    assert land_bars_csv(spark, bars, root, if_exists="skip") == []
+    land_bars_csv(spark, bars, root, if_exists="skip")
+    assert spark.read.text(root).count() == bars.count() + bars.select("file_name").distinct().count()
