@@ -59,19 +59,24 @@ def raw_volume_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
 def typed_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Typed bars from raw bronze files; rejected lines are written with reasons.
 
-    Accepted bars and rejects are written under a fresh run folder, the
-    counts are logged, and the accepted bars are returned.
+    Lines are typed once and stored in one table split by verdict: the
+    ``verdict=accepted`` part holds the bars, ``verdict=rejected`` the rejects
+    with file, line number, text and reason.  The counts are logged and the
+    accepted bars are returned.
     """
     base = run_folder(spark, "typed_ingest")
     typed = L.typed(landed_lines(spark, tables_dir, "typed_ingest"))
-    typed.write.parquet(f"{base}/typed")
+    verdict = F.when(F.col("reason").isNull(), F.lit("accepted")).otherwise(F.lit("rejected"))
+    typed.withColumn("verdict", verdict).write.partitionBy("verdict").parquet(f"{base}/typed")
     stored = spark.read.parquet(f"{base}/typed")
-    L.rejected_lines(stored).write.parquet(f"{base}/rejects")
-    accepted = L.accepted_bars(stored)
-    accepted.write.parquet(f"{base}/bars")
-    counts = stored.agg(F.count_if(F.col("reason").isNull()).alias("a"), F.count_if(F.col("reason").isNotNull()).alias("r")).first()
-    log.info("typed ingestion: %d lines accepted, %d rejected", counts.a, counts.r)
-    return spark.read.parquet(f"{base}/bars").select(*BAR_COLUMNS, "file_name", "line_no")
+    counts = {r.verdict: r["count"] for r in stored.groupBy("verdict").count().collect()}
+    log.info("typed ingestion: %d lines accepted, %d rejected", counts.get("accepted", 0), counts.get("rejected", 0))
+    return L.accepted_bars(stored.where(F.col("verdict") == "accepted"))
+
+
+def rejects(spark: SparkSession, typed_path: str) -> DataFrame:
+    """The rejected lines stored by :func:`typed_ingest` under ``typed_path``."""
+    return L.rejected_lines(spark.read.parquet(typed_path).where(F.col("verdict") == "rejected"))
 
 
 def reject_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
