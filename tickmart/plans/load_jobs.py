@@ -26,6 +26,7 @@ from tickmart.session import run_folder
 from tickmart.sinks import gold, search
 from tickmart.sinks.bronze import land_bars_csv
 from tickmart.sinks.paths import path_exists
+from tickmart.sinks.stage import stage
 from tickmart.sinks.tables import touched_dates
 from tickmart.sources.bronze import read_bronze_typed
 from tickmart.sources.tables import read_table
@@ -66,14 +67,18 @@ def land_and_refresh(spark: SparkSession, bars: DataFrame, store: DailyStore, in
     duplicates are removed by the exact dedup in the mart.  Returns the
     touched dates.
     """
+    # The batch is parsed once and reused by the landing and its checks.
+    bars = stage(spark, bars, "landing-batch")
     names = {r[0] for r in bars.select("file_name").distinct().collect()}
-    land_bars_csv(spark, bars, store.bronze, if_exists="skip")
+    if not names:
+        return []
+    land_bars_csv(spark, bars, store.bronze, if_exists="skip", names=names)
     if path_exists(spark, store.ledger) and names:
         done = spark.read.parquet(store.ledger).where(F.col("file_name").isin(sorted(names)))
         names -= {r[0] for r in done.collect()}
     if not names:
         return []
-    fresh = read_bronze_typed(spark, store.bronze, sorted(names)).withColumn("date", utc_date("timestamp")).checkpoint()
+    fresh = stage(spark, read_bronze_typed(spark, store.bronze, sorted(names)).withColumn("date", utc_date("timestamp")), "landed")
     dates = touched_dates(fresh)
     if not dates:
         return []
@@ -81,7 +86,7 @@ def land_and_refresh(spark: SparkSession, bars: DataFrame, store: DailyStore, in
     fresh.select("file_name").distinct().write.mode("append").parquet(store.ledger)
     silver = spark.read.schema(SILVER_LANDED_SCHEMA).parquet(store.silver).where(F.col("date").isin(dates))
     mart = marts.daily_mart(dedup.dedup_exact(silver.select(*BAR_COLUMNS)), interval_minutes)
-    publish_daily_mart(spark, mart, store.mart, store.index)
+    publish_daily_mart(spark, mart, store.mart, store.index, dates=dates)
     return dates
 
 
@@ -177,7 +182,7 @@ def next_state(responses: DataFrame, state: DataFrame | None) -> DataFrame:
 def run_catch_up(spark: SparkSession, responses: DataFrame, store: DailyStore, interval_minutes: int) -> list:
     """One catch-up run: contribute bars per the remembered last loaded day,
     land them, refresh touched dates, then remember the new last days."""
-    state = spark.read.parquet(store.state).checkpoint() if path_exists(spark, store.state) else None
+    state = stage(spark, spark.read.parquet(store.state), "state") if path_exists(spark, store.state) else None
     dates = land_and_refresh(spark, catch_up_bars(responses, state), store, interval_minutes)
     next_state(responses, state).coalesce(1).write.mode("overwrite").parquet(store.state)
     return dates

@@ -11,6 +11,7 @@ from tickmart.plans.bar_jobs import DEDUP_LATEST_SQL
 from tickmart.schema import BAR_COLUMNS, SILVER_SCHEMA
 from tickmart.session import run_folder
 from tickmart.sinks.paths import path_exists
+from tickmart.sinks.stage import stage
 from tickmart.sinks.tables import replace_date_partitions, touched_dates, write_partitioned_by_date
 from tickmart.sources.tables import read_table
 
@@ -65,7 +66,7 @@ def merge_loads(spark: SparkSession, bars: DataFrame, loads: DataFrame, silver_p
         batch_loads = batch_loads.join(spark.read.parquet(ledger_path), "load_id", "left_anti")
     rows = bars.join(batch_loads, "load_id")
     incoming = _winners(rows).withColumn("date", utc_date("timestamp"))
-    incoming = incoming.checkpoint()
+    incoming = stage(spark, incoming, "silver-batch")
     dates = touched_dates(incoming)
     if dates:
         merged = incoming
@@ -75,7 +76,7 @@ def merge_loads(spark: SparkSession, bars: DataFrame, loads: DataFrame, silver_p
                 "date", utc_date("timestamp")
             )
         # The partitions being replaced are also being read: materialise first.
-        merged = merged.sortWithinPartitions("timestamp", "symbol").checkpoint()
+        merged = stage(spark, merged, "silver-merged").sortWithinPartitions("timestamp", "symbol")
         replace_date_partitions(merged, silver_path)
     batch_loads.select("load_id").write.mode("append").parquet(ledger_path)
     return dates
