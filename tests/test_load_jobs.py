@@ -12,6 +12,7 @@ CASES = [
     (J.full_load, J.FULL_LOAD_SQL),
     (J.incremental_load, J.INCREMENTAL_LOAD_SQL),
     (J.catch_up_load, J.CATCH_UP_LOAD_SQL),
+    (J.monthly_load, J.MONTHLY_LOAD_SQL),
 ]
 
 

@@ -16,12 +16,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StringType, StructField, StructType
 
 from tickmart.functions.clock import utc_date
-from tickmart.functions.stamps import bronze_file_name
+from tickmart.functions.stamps import bronze_file_name, file_epoch
 from tickmart.operators import dedup, feed, marts
 from tickmart.operators import settings as S
+from tickmart.plans.feed_jobs import MONTHLY_SYMBOL_MART_SQL
 from tickmart.plans.mart_sql import mart_sql
 from tickmart.plans.publish_jobs import publish_daily_mart, read_daily_mart
-from tickmart.schema import BAR_COLUMNS, BAR_SCHEMA
+from tickmart.schema import BAR_COLUMNS, BAR_SCHEMA, MEASURES
 from tickmart.session import run_folder
 from tickmart.sinks import gold, search
 from tickmart.sinks.bronze import land_bars_csv
@@ -126,6 +127,28 @@ def full_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     return gold.read_mart(spark, snapshot)
 
 
+def monthly_load(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Monthly load mode: land every successful monthly response under the
+    monthly root, read the files back, keep each (symbol, month-end) bar from
+    the newest file, and publish the per-symbol mart of monthly bars."""
+    base = run_folder(spark, "monthly_load")
+    responses = feed.successful(read_table(spark, tables_dir, "feed_responses"))
+    land_bars_csv(spark, landed_response_bars(responses.where(F.col("function") == feed.MONTHLY)), f"{base}/bronze/monthly")
+    landed = read_bronze_typed(spark, f"{base}/bronze/monthly")
+    version = F.struct(file_epoch("file_name").alias("_e"), F.col("file_name").alias("_n"), *[F.col(m) for m in MEASURES])
+    bars = landed.groupBy("symbol", "timestamp").agg(F.max(version).alias("_w")).select(
+        "timestamp", *[F.col(f"_w.{m}").alias(m) for m in MEASURES], "symbol"
+    )
+    snapshot, _ = gold.publish(
+        marts.symbol_mart(bars),
+        [
+            lambda m: gold.write_snapshot(m, f"{base}/gold/monthly"),
+            lambda m: search.write_documents(spark, search.to_documents(m), f"{base}/index/monthly"),
+        ],
+    )
+    return gold.read_mart(spark, snapshot)
+
+
 def incremental_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Daily loads over every request day in the responses, then the first
     month of them again (a repeated run must change nothing).
@@ -216,6 +239,9 @@ FULL_LOAD_SQL = mart_sql(
     daily=False,
 )
 
+# The monthly load publishes the mart of the latest monthly bars.
+MONTHLY_LOAD_SQL = MONTHLY_SYMBOL_MART_SQL
+
 INCREMENTAL_LOAD_SQL = mart_sql(
     _BODY_BARS.strip()
     + """,
