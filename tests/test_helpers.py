@@ -55,3 +55,22 @@ def test_file_name_stamps_round_trip(spark):
     again = df.limit(1).select(bronze_file_name(file_landed_at("f"), file_symbol("f")).alias("n")).first().n
     assert again == "1704240264_KVMG.B.csv"
     assert len(snapshot_stamp()) == len("yyyy_MM_dd__HH_mm_ss")
+
+
+def test_utc_text_ignores_the_session_zone(spark):
+    import datetime as dt
+
+    from tickmart.functions.clock import interval_label, utc_clock_text, utc_date_text, utc_text
+
+    old = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        t = dt.datetime(2024, 3, 10, 7, 30, 5, tzinfo=dt.timezone.utc)
+        df = spark.createDataFrame([(t,)], "t timestamp")
+        row = df.select(
+            utc_text("t").alias("a"), utc_clock_text("t").alias("b"), utc_date_text("t").alias("c"),
+            interval_label("t", 15).alias("d"),
+        ).first()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", old)
+    assert tuple(row) == ("2024-03-10 07:30:05", "07:30:05", "2024-03-10", "2024-03-10 07:15:05 - 07:45:05")
