@@ -129,7 +129,7 @@ def validate(spark: SparkSession, base: DataFrame, changes: DataFrame) -> DataFr
     dup = conflicting_keys(base).select("key", F.lit("duplicate_key").alias("problem"))
     required = spark.createDataFrame([(k,) for k in REQUIRED_FOR_LOADS], "key string")
     missing = required.join(final, "key", "left_anti").select("key", F.lit("missing").alias("problem"))
-    interval_ok = F.col("value").rlike("^[0-9]+$") & (F.col("value").try_cast("decimal(38,0)") >= 1)
+    interval_ok = F.col("value").rlike(r"^[0-9]+\z") & (F.col("value").try_cast("decimal(38,0)") >= 1)
     bad_interval = final.where((F.col("key") == "interval_minutes") & ~F.coalesce(interval_ok, F.lit(False))).select(
         "key", F.lit("bad_interval").alias("problem")
     )

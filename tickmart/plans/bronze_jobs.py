@@ -102,7 +102,8 @@ def volume_totals_reconcile(spark: SparkSession, tables_dir: str) -> DataFrame:
 # Reference SQL (DuckDB) of the jobs above, used by the test-suite.  The CSV
 # split is the same regular expression the jobs use.
 _LINES_CTE = r"""l AS (SELECT file_name, line_no, regexp_replace(line, '\r$', '') AS line FROM feed_lines WHERE line_no > 0),
-f AS (SELECT *, regexp_extract_all(line, '(?:^|,)("(?:[^"]|"")*"|[^,]*)', 1) AS fs, len(regexp_extract_all(line, '(?:^|,)("(?:[^"]|"")*"|[^,]*)', 1)) AS n
+f AS (SELECT *, regexp_extract_all(',' || line, ',("(?:[^"]|"")*"|[^,]*)', 1) AS fs,
+             len(regexp_extract_all(',' || line, ',("(?:[^"]|"")*"|[^,]*)', 1)) AS n
       FROM l WHERE line <> '')"""
 
 
