@@ -74,3 +74,16 @@ def test_utc_text_ignores_the_session_zone(spark):
     finally:
         spark.conf.set("spark.sql.session.timeZone", old)
     assert tuple(row) == ("2024-03-10 07:30:05", "07:30:05", "2024-03-10", "2024-03-10 07:15:05 - 07:45:05")
+
+
+def test_command_line_resolves_jobs():
+    import pytest
+
+    from tickmart.__main__ import resolve
+    from tickmart.plans import publish_jobs
+    from tickmart.streaming import trade_streams
+
+    assert resolve("publish_jobs.symbol_mart_publish") is publish_jobs.symbol_mart_publish
+    assert resolve("trade_streams.streaming_trade_dedup") is trade_streams.streaming_trade_dedup
+    with pytest.raises(SystemExit):
+        resolve("nowhere.nothing")
