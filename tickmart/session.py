@@ -9,6 +9,7 @@ that run without the setting (tests, notebooks) set it on the session.
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -40,14 +41,20 @@ def build_session(master: str | None = None, app_name: str = "tickmart", conf: d
 
 
 def shared_root(spark: SparkSession) -> str:
-    """The cluster's shared folder for checkpoints and intermediate tables."""
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
+    """The cluster's shared folder for checkpoints and intermediate tables.
+
+    Taken from ``spark.checkpoint.dir``.  Only a single-machine session
+    (``local`` master) without the setting gets a fresh temporary folder of
+    its own; anywhere else a missing setting is an error, because a
+    machine-local folder is not visible to other executors.
+    """
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at a folder every executor can reach"
-        )
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError(
+                "spark.checkpoint.dir is not set; point it at a folder every executor can reach"
+            )
+        root = tempfile.mkdtemp(prefix="tickmart-")
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")
