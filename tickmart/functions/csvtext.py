@@ -1,6 +1,6 @@
 """Split one CSV line into fields with built-in expressions.
 
-Patterns end with ``\z`` (the very end of the text): in Java regular
+Patterns end with ``\\z`` (the very end of the text): in Java regular
 expressions ``$`` also matches before a final line terminator, which would
 let a trailing carriage return pass as part of a number.
 
