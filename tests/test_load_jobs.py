@@ -54,3 +54,24 @@ def test_catch_up_in_one_batch_equals_in_many(spark):
     J.run_catch_up(spark, responses.where(F.to_date("requested_at") < cut), many, 15)
     J.run_catch_up(spark, responses.where(F.to_date("requested_at") >= cut), many, 15)
     assert _rows(read_daily_mart(spark, one.mart)) == _rows(read_daily_mart(spark, many.mart))
+
+
+def test_rerun_after_a_crash_before_the_ledger_gives_the_clean_result(spark):
+    from tickmart.functions.clock import utc_date
+    from tickmart.sinks.bronze import land_bars_csv
+    from tickmart.sources.bronze import read_bronze_typed
+
+    d = tables("sf0.01")
+    responses = read_table(spark, d, "feed_responses")
+    subset = responses.where(F.col("requested_at") < F.lit("2024-02-01").cast("timestamp"))
+    clean = J.DailyStore(run_folder(spark, "rerun_clean"))
+    J.run_incremental(spark, subset, clean, 15)
+
+    crashed = J.DailyStore(run_folder(spark, "rerun_crashed"))
+    bars = J.previous_day_bars(J.intraday_ok(subset))
+    land_bars_csv(spark, bars, crashed.bronze, if_exists="skip")
+    landed = read_bronze_typed(spark, crashed.bronze).withColumn("date", utc_date("timestamp"))
+    landed.write.mode("append").partitionBy("date").parquet(crashed.silver)
+    # The first attempt stopped here: silver holds the bars, the ledger and mart do not.
+    J.run_incremental(spark, subset, crashed, 15)
+    assert _rows(read_daily_mart(spark, crashed.mart)) == _rows(read_daily_mart(spark, clean.mart))
