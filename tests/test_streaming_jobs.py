@@ -35,3 +35,35 @@ def test_watermarked_bars_are_final_bars(spark):
     for key, row in emitted.items():
         assert key in batch
         assert (row.volume or 0) <= (batch[key] or 0)
+
+
+def test_daily_mart_stream_restarted_after_single_loads(spark):
+    from pyspark.sql import functions as F
+
+    from tickmart.plans.publish_jobs import read_daily_mart
+    from tickmart.session import run_folder
+    from tickmart.sinks.bronze import land_bars_csv
+    from tickmart.sources.tables import read_table
+    from tickmart.streaming.runner import land_and_stream
+
+    d = tables("sf0.001")
+    base = run_folder(spark, "stream_restarts")
+    loads = read_table(spark, d, "feed_loads").select("load_id", "file_name", "landed_at")
+    bars = read_table(spark, d, "price_bars")
+    order = [r.load_id for r in loads.orderBy("landed_at", "load_id").select("load_id").collect()]
+    groups = [[x] for x in order[:8]] + [order[8:]]
+
+    def wave(ids):
+        return lambda: land_bars_csv(spark, bars.join(loads.where(F.col("load_id").isin(ids)), "load_id"), f"{base}/bronze")
+
+    def build():
+        return (
+            daily_mart_stream.bronze_stream(spark, f"{base}/bronze")
+            .writeStream.foreachBatch(
+                daily_mart_stream.refresh_touched_dates(spark, f"{base}/silver", f"{base}/mart", f"{base}/index")
+            )
+            .option("checkpointLocation", f"{base}/checkpoint")
+        )
+
+    land_and_stream([wave(g) for g in groups], build)
+    assert_same(read_daily_mart(spark, f"{base}/mart"), DAILY_MART_SQL, d)
