@@ -3,10 +3,13 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tickmart.operators import feed, marts
+from tickmart.operators import settings as S
 from tickmart.plans.mart_sql import mart_sql
-from tickmart.sources.tables import read_table
+from tickmart.sources import quote_feed
+from tickmart.sources.tables import read_table, table_path
 
 
 def _responses(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -73,12 +76,6 @@ MONTHLY_SYMBOL_MART_SQL = mart_sql(f"bars AS ({MONTHLY_FEED_BARS_SQL})", daily=F
 def scan_quote_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fetch intraday bars for every configured symbol through the quote-feed
     source, replaying the recorded responses, and tag them with the symbol."""
-    from pyspark.sql import functions as F
-
-    from tickmart.operators import settings as S
-    from tickmart.sources import quote_feed
-    from tickmart.sources.tables import table_path
-
     quote_feed.register(spark)
     universe = S.symbol_universe(read_table(spark, tables_dir, "app_settings"))
     # The configured list is one settings value: a short list the driver
