@@ -171,3 +171,17 @@ def test_daily_volumes_sum_to_symbol_volume_and_marks_agree(spark):
 def test_exact_dedup_is_idempotent(spark):
     once = dedup.dedup_exact(_bars(spark, _both_files(spark)))
     assert _text(dedup.dedup_exact(once).collect()) == _text(once.collect())
+
+
+def test_per_bar_summary_agrees_with_the_mart(spark):
+    bars = dedup.dedup_exact(_bars(spark, _first_file(spark)))
+    annotated = marts.annotate_with_summary(bars)
+    assert annotated.count() == bars.count()
+    plan = annotated._jdf.queryExecution().executedPlan().toString()
+    assert "Window" not in plan
+    per_symbol = annotated.select("symbol", "total_volume", "opening_rate", "closing_rate", "percent_diff", "date",
+                                  "max_volume_time_interval", "max_close_time_interval",
+                                  "min_close_time_interval").distinct()
+    assert _text(per_symbol.collect()) == _text(SYMBOL_MART)
+    bounds = {r.symbol: (r.first_ts, r.last_ts) for r in annotated.select("symbol", "first_ts", "last_ts").distinct().collect()}
+    assert bounds["AAA"] == (dt.datetime(2024, 3, 4, 10, 0), dt.datetime(2024, 3, 5, 0, 0))

@@ -112,3 +112,20 @@ def extreme_marks(bars: DataFrame) -> DataFrame:
         _flag(F.col("close") == F.col("_max_close")).alias("is_max_close"),
         _flag(F.col("close") == F.col("_min_close")).alias("is_min_close"),
     )
+
+
+def annotate_with_summary(bars: DataFrame, interval_minutes: int = DEFAULT_INTERVAL_MINUTES) -> DataFrame:
+    """Every bar with its symbol's mart columns (first and last time, rates,
+    percent change and the three interval labels) appended.
+
+    This is the per-bar form of the summary.  It joins each bar to its
+    symbol's single mart row instead of running a window over the whole
+    symbol, so a hot symbol is never gathered into one task; adaptive
+    execution broadcasts the mart side when its measured size allows.
+    """
+    agg = bars.groupBy("symbol").agg(*_aggregates(), F.min("timestamp").alias("first_ts"))
+    summary = _finish(agg, utc_date_text("_last_ts"), interval_minutes).join(
+        agg.select("symbol", "first_ts", F.col("_last_ts").alias("last_ts")), "symbol"
+    )
+    extra = [c for c in summary.columns if c != "symbol"]
+    return bars.join(summary, "symbol").select(*bars.columns, *extra)
