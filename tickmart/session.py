@@ -9,6 +9,8 @@ that run without the setting (tests, notebooks) set it on the session.
 
 from __future__ import annotations
 
+import os
+import shutil
 import tempfile
 import uuid
 
@@ -63,3 +65,21 @@ def shared_root(spark: SparkSession) -> str:
 def run_folder(spark: SparkSession, job: str) -> str:
     """A fresh folder under the shared root for one run of ``job``."""
     return f"{shared_root(spark)}/tickmart/{job}/run-{uuid.uuid4().hex[:12]}"
+
+
+_shipped: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable in the Python workers of every executor.
+
+    Needed where it is not installed on the executors; a small archive goes to
+    each of them once per application.
+    """
+    context = spark.sparkContext
+    if context.applicationId not in _shipped:
+        package = os.path.dirname(os.path.abspath(__file__))
+        archive = os.path.join(tempfile.mkdtemp(prefix="tickmart-package-"), "tickmart")
+        root, name = os.path.split(package)
+        context.addPyFile(shutil.make_archive(archive, "zip", root_dir=root, base_dir=name))
+        _shipped.add(context.applicationId)

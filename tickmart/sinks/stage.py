@@ -1,4 +1,4 @@
-"""Materialising an intermediate result as a table in the shared folder.
+"""Materialising intermediate results as tables in the shared folder.
 
 Used where a job reads data it is about to overwrite (upserts into date
 partitions) or reuses a batch several times.  The result is written once as
@@ -14,10 +14,44 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tickmart.session import shared_root
+from tickmart.session import run_folder, shared_root
 
 
 def stage(spark: SparkSession, df: DataFrame, label: str) -> DataFrame:
     path = f"{shared_root(spark)}/tickmart/staging/{label}-{uuid.uuid4().hex[:12]}"
     df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
+
+
+class StagedTables:
+    """The intermediate tables of one job run, each removed once it is used up.
+
+    Only folders that this object wrote are ever removed.
+    """
+
+    def __init__(self, spark: SparkSession, job: str):
+        self._spark = spark
+        self._folder = run_folder(spark, job)
+        self._paths: dict[str, str] = {}
+
+    def put(self, df: DataFrame, label: str) -> DataFrame:
+        """Write ``df`` as table ``label`` and return the stored copy.
+
+        Putting a label again keeps the older copy until :meth:`drop`, so the
+        new version may be computed from it.
+        """
+        path = f"{self._folder}/{label}-{uuid.uuid4().hex[:8]}"
+        df.write.parquet(path)
+        self._paths[path] = label
+        return self._spark.read.schema(df.schema).parquet(path)
+
+    def drop(self, *labels: str, keep_newest: bool = False) -> None:
+        """Remove the stored copies of ``labels``, or all but the newest of each."""
+        jvm = self._spark.sparkContext._jvm
+        conf = self._spark.sparkContext._jsc.hadoopConfiguration()
+        for label in labels:
+            paths = [p for p, name in self._paths.items() if name == label]
+            for path in paths[:-1] if keep_newest else paths:
+                target = jvm.org.apache.hadoop.fs.Path(path)
+                target.getFileSystem(conf).delete(target, True)
+                del self._paths[path]
