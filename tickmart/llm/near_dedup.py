@@ -25,7 +25,6 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType
 
 from tickmart.llm.words import mix, shingles, words_by_text
 from tickmart.sinks.stage import StagedTables
@@ -33,21 +32,20 @@ from tickmart.sinks.stage import StagedTables
 _KEYS, _VALUES = 20, 4  # keys in a collection, MinHash values in a key
 _SEEDS = mix(np.arange(1, 2 * _KEYS * _VALUES + 1, dtype=np.uint64))
 _STAR_ROUNDS = 2
-# Of 160 one-bit MinHash values, so many differ at most between texts that are
-# similar enough: 20 are expected at a similarity of 0.75, and 35 lie 3.6
-# standard deviations above.
-_MOST_DIFFERENT_BITS = 35
+# Of the lowest three bits of all 160 MinHash values, so many differ at most
+# between texts that are similar enough: 35 are expected at a similarity of 0.75,
+# and 52 lie 3.3 standard deviations above.
+_MOST_DIFFERENT = 52
 
 SKETCH = (
-    "doc_id long, n_shingles long, set_a long, set_b long, keys array<long>,"
-    " bits_a long, bits_b long, bits_c long"
+    "doc_id long, n_shingles long, set_a long, set_b long, keys array<long>, low_bits array<long>"
 )
 
 
 def _sketch(words: np.ndarray) -> tuple:
     found = shingles(words)
     if not len(found):
-        return 0, None, None, None, None, None, None
+        return 0, None, None, None, None
     values = np.full(len(_SEEDS), np.iinfo(np.uint64).max)
     for at in range(0, len(found), 4096):
         part = (found[at : at + 4096] ^ _SEEDS[:, None]) * np.uint64(0xD6E8FEB86659FD93)
@@ -56,18 +54,19 @@ def _sketch(words: np.ndarray) -> tuple:
     key = np.arange(2 * _KEYS, dtype=np.uint64)
     for value in values.reshape(2 * _KEYS, _VALUES).T:
         key = mix(key * np.uint64(31) + value)
-    bits = np.packbits((mix(values) & np.uint64(1)).astype(np.uint8))
-    bits = np.frombuffer(bits.tobytes().ljust(24, b"\0"), np.int64)
+    planes = np.zeros((3, 192), np.uint8)  # the first, second and third bits, in three words each
+    planes[:, : len(values)] = mix(values) >> np.arange(3, dtype=np.uint64)[:, None] & np.uint64(1)
+    low_bits = np.packbits(planes, axis=1).reshape(-1).view(np.int64)
     with_place = mix(found + np.arange(len(found), dtype=np.uint64))
     equal = np.array([with_place.sum(), np.bitwise_xor.reduce(mix(found))]).view(np.int64)
-    return len(found), *equal.tolist(), key.view(np.int64).tolist(), *bits.tolist()
+    return len(found), *equal.tolist(), key.view(np.int64).tolist(), low_bits.tolist()
 
 
 def sketches(docs: DataFrame) -> DataFrame:
-    """Per document: set size, a 128-bit key of the set, MinHash keys and one-bit values."""
+    """Per document: set size, a 128-bit key of the set, MinHash keys and low bits."""
 
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        kinds = (*(pa.int64(),) * 4, pa.list_(pa.int64()), *(pa.int64(),) * 3)
+        kinds = (*(pa.int64(),) * 4, *(pa.list_(pa.int64()),) * 2)
         names = [field.split()[0] for field in SKETCH.split(",")]
         for batch in batches:
             for at in range(0, batch.num_rows, 1000):
@@ -80,28 +79,23 @@ def sketches(docs: DataFrame) -> DataFrame:
 
 
 def _shingle_sets(docs: DataFrame) -> DataFrame:
-    """(rep, shingles): the sorted shingle hashes of each document, packed."""
+    """(rep, shingles): the sorted shingle hashes of each document."""
 
     def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for at in range(0, batch.num_rows, 1000):
                 rows = batch.slice(at, 1000)
-                sets = [shingles(w).tobytes() for w in words_by_text(rows.column("text").to_pylist())]
-                yield pa.record_batch(
-                    [rows.column("rep").cast(pa.int64()), pa.array(sets, pa.binary())], names=["rep", "shingles"]
-                )
-
-    return docs.mapInArrow(gather, "rep long, shingles binary")
+                texts = words_by_text(rows.column("text").to_pylist())
+                sets = pa.array([shingles(words).view(np.int64) for words in texts], pa.list_(pa.int64()))
+                yield pa.record_batch([rows.column("rep"), sets], names=["rep", "shingles"])
 
+    return docs.mapInArrow(gather, "rep long, shingles array<long>")
 
-@F.arrow_udf(BooleanType())
-def _similar(ones: pa.Array, others: pa.Array) -> pa.Array:
-    def test(a: bytes, b: bytes) -> bool:
-        x, y = np.frombuffer(a, np.uint64), np.frombuffer(b, np.uint64)
-        both = len(np.intersect1d(x, y, assume_unique=True))
-        return 100 * both >= 75 * (len(x) + len(y) - both)
 
-    return pa.array((test(a.as_py(), b.as_py()) for a, b in zip(ones, others)), pa.bool_())
+def _similar(one: str, other: str) -> Column:
+    """Whether two full shingle sets have a similarity of at least 0.75."""
+    # Both / (one + other - both) >= 0.75, with the costly intersection only once.
+    return 175 * F.size(F.array_intersect(one, other)) >= 75 * (F.size(one) + F.size(other))
 
 
 def _confirmed(pairs: DataFrame, sets: DataFrame) -> DataFrame:
@@ -160,10 +154,42 @@ def _table_rows(classes: DataFrame) -> DataFrame:
     )
 
 
-def _hamming(one: str, other: str) -> Column:
-    return sum(
-        F.bit_count(F.col(f"{one}.bits_{part}").bitwiseXOR(F.col(f"{other}.bits_{part}"))) for part in "abc"
+def _links_between_groups(classes: DataFrame, sets: DataFrame) -> DataFrame:
+    """(a, b): all similar classes in different components that share a table.
+
+    ``classes`` has rep, component, n_shingles, keys and low_bits.  Classes meet
+    by their first common key of the first collection, so each pair comes up
+    once, and must have a key of the second collection in common.  Sizes and
+    MinHash values rule out most pairs; the full sets decide the others within
+    the join, which gives out links only.
+    """
+    keys = classes.select("rep", "component", F.posexplode(F.slice("keys", 1, _KEYS)).alias("at", "key"))
+    mixed = (
+        keys.groupBy("at", "key")
+        .agg(F.min("component").alias("least"), F.max("component").alias("most"))
+        .where("least < most")
+        .select("at", "key")
     )
+    met = keys.join(mixed, ["at", "key"]).select("rep", "at", "key")
+    rows = met.join(classes.join(sets, "rep"), "rep")
+    x, y = rows.alias("x"), rows.alias("y")
+    bits = lambda side, i: F.col(f"{side}.low_bits")[i]
+    differ = [[bits("x", i + 3 * p).bitwiseXOR(bits("y", i + 3 * p)) for p in range(3)] for i in range(3)]
+    different = sum(F.bit_count(a.bitwiseOR(b).bitwiseOR(c)) for a, b, c in differ)
+    common = lambda i: F.col("x.keys")[i] == F.col("y.keys")[i]
+    sequence = lambda first, count: F.slice(F.array(*map(F.lit, range(2 * _KEYS))), first, count)
+    return x.join(
+        y,
+        (F.col("x.at") == F.col("y.at"))
+        & (F.col("x.key") == F.col("y.key"))
+        & (F.col("x.rep") < F.col("y.rep"))
+        & (F.col("x.component") != F.col("y.component"))
+        & F.expr("100 * least(x.n_shingles, y.n_shingles) >= 75 * greatest(x.n_shingles, y.n_shingles)")
+        & (different <= _MOST_DIFFERENT)
+        & F.exists(sequence(_KEYS + 1, _KEYS), common)
+        & ~F.exists(sequence(1, F.col("x.at")), common)
+        & _similar("x.shingles", "y.shingles"),
+    ).select(F.col("x.rep").alias("a"), F.col("y.rep").alias("b"))
 
 
 def group_near_duplicates(spark: SparkSession, docs: DataFrame) -> DataFrame:
@@ -179,7 +205,7 @@ def group_near_duplicates(spark: SparkSession, docs: DataFrame) -> DataFrame:
     same_set = ["n_shingles", "set_a", "set_b"]
     with_words = sketched.where("n_shingles > 0 and doc_id is not null")
     reps = with_words.groupBy(*same_set).agg(F.min("doc_id").alias("rep"))
-    first = F.struct("keys", "bits_a", "bits_b", "bits_c")
+    first = F.struct("keys", "low_bits")
     classes = staged.put(
         with_words.groupBy(*same_set)
         .agg(F.min("doc_id").alias("rep"), F.min_by(first, "doc_id").alias("first"))
@@ -190,13 +216,12 @@ def group_near_duplicates(spark: SparkSession, docs: DataFrame) -> DataFrame:
     meeting = tables.select("rep").distinct()
     texts = docs.select(F.col("doc_id").alias("rep"), F.col("text").cast("binary").alias("text"))
     sets = staged.put(_shingle_sets(texts.join(meeting, "rep", "left_semi")).dropDuplicates(["rep"]), "sets")
-    profile = classes.select("rep", "n_shingles", "bits_a", "bits_b", "bits_c")
     links = None
     grouped = staged.put(meeting.select("rep", F.col("rep").alias("component")), "grouped")
     for star in range(_STAR_ROUNDS + 1):
-        rows = tables.join(grouped, "rep")
         if star < _STAR_ROUNDS:
             # One partner for each class: the one it meets most among the tables' leaders.
+            rows = tables.join(grouped, "rep")
             leaders = rows.groupBy("table").agg(
                 F.min_by(F.struct("rep", "component"), F.xxhash64("rep", F.lit(star))).alias("leader"),
                 (F.min("component") < F.max("component")).alias("mixed"),
@@ -209,28 +234,17 @@ def group_near_duplicates(spark: SparkSession, docs: DataFrame) -> DataFrame:
                 .groupBy(F.col("rep").alias("a"))
                 .agg(F.max_by("leader", F.struct("n", "leader")).alias("b"))
             )
+            new = _confirmed(pairs, sets)
         else:
-            mixed = (
-                rows.groupBy("table").agg(F.min("component").alias("x"), F.max("component").alias("y"))
-                .where("x < y").select("table")
-            )
-            rows = staged.put(rows.join(mixed, "table").join(profile, "rep"), "rows")
-            pairs = (
-                rows.alias("x").join(rows.alias("y"), "table")
-                .where("x.rep < y.rep and x.component <> y.component")
-                .where("100 * least(x.n_shingles, y.n_shingles) >= 75 * greatest(x.n_shingles, y.n_shingles)")
-                .where(_hamming("x", "y") <= _MOST_DIFFERENT_BITS)
-                .select(F.col("x.rep").alias("a"), F.col("y.rep").alias("b"))
-                .distinct()
-            )
-        new = staged.put(_confirmed(pairs, sets), "links")
+            new = _links_between_groups(classes.join(grouped, "rep"), sets)
+        new = staged.put(new, "links")
         links = new if links is None else links.union(new)
         found = components(links, staged).withColumnRenamed("node", "rep")
         grouped = staged.put(
             meeting.join(found, "rep", "left").select("rep", F.coalesce("component", "rep").alias("component")),
             "grouped",
         )
-    staged.drop("tables", "sets", "rows", "links")
+    staged.drop("tables", "sets", "links")
     final = reps.join(grouped, "rep", "left").select(
         *same_set, F.coalesce("component", "rep").alias("component")
     )
