@@ -37,6 +37,13 @@ def test_split_matches_csv_writer(spark):
         assert [r[f"f{k}"] for k in range(1, len(want) + 1)] == want
 
 
+def test_quoted_field_of_any_length(spark):
+    text = 'a,b""c' * 20_000
+    row = spark.createDataFrame([(f'x,"{text}",y',)], "line string").select(split_fields("line").alias("f"))
+    got = row.select(F.size("f"), field(F.col("f"), 2), field(F.col("f"), 3)).head()
+    assert tuple(got) == (3, text.replace('""', '"'), "y")
+
+
 def test_one_trailing_carriage_return_is_dropped(spark):
     df = spark.createDataFrame([("a,b\r",), ("a,b\r\r",), ("a\rb",)], "line string")
     assert [r.x for r in df.select(strip_cr("line").alias("x")).collect()] == ["a,b", "a,b\r", "a\rb"]

@@ -56,6 +56,23 @@ def test_catch_up_in_one_batch_equals_in_many(spark):
     assert _rows(read_daily_mart(spark, one.mart)) == _rows(read_daily_mart(spark, many.mart))
 
 
+@pytest.mark.parametrize("step", ["publish_daily_mart", "write_new_version"])
+def test_rerun_after_a_failed_step_gives_the_clean_result(spark, monkeypatch, step):
+    responses = read_table(spark, tables("sf0.01"), "feed_responses").where("requested_at < '2024-02-01'")
+    clean, failed = (J.DailyStore(run_folder(spark, "failed_step")) for _ in range(2))
+    J.run_catch_up(spark, responses, clean, 15)
+
+    def fail(*args, **kwargs):
+        raise OSError("made up for the test")
+
+    with monkeypatch.context() as patch:
+        patch.setattr(J, step, fail)
+        with pytest.raises(OSError):
+            J.run_catch_up(spark, responses, failed, 15)
+    J.run_catch_up(spark, responses, failed, 15)
+    assert _rows(read_daily_mart(spark, failed.mart)) == _rows(read_daily_mart(spark, clean.mart))
+
+
 def test_rerun_after_a_crash_before_the_ledger_gives_the_clean_result(spark):
     from tickmart.functions.clock import utc_date
     from tickmart.sinks.bronze import land_bars_csv

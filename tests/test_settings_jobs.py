@@ -9,6 +9,7 @@ from tickmart.plans import settings_jobs as J
 
 CASES = [
     (J.settings_apply_changes, J.SETTINGS_APPLY_CHANGES_SQL),
+    (J.settings_upsert, J.SETTINGS_UPSERT_SQL),
     (J.settings_as_of, J.SETTINGS_AS_OF_SQL),
     (J.settings_resolve, J.SETTINGS_RESOLVE_SQL),
     (J.settings_lookup, J.SETTINGS_LOOKUP_SQL),

@@ -5,6 +5,7 @@ from tests.conftest import tables
 from tickmart.plans import jdbc_jobs, landing_jobs, silver_jobs
 from tickmart.sinks.bronze import LandingConflict, land_bars_csv
 from tickmart.session import run_folder
+from tickmart.sources.bronze import read_bronze_typed
 from tickmart.sources.tables import read_table
 
 CASES = [
@@ -13,6 +14,8 @@ CASES = [
     (jdbc_jobs.bars_jdbc_predicate_read, jdbc_jobs.BARS_JDBC_PREDICATE_READ_SQL),
     (silver_jobs.silver_materialize, silver_jobs.SILVER_SQL),
     (silver_jobs.silver_merge_upsert, silver_jobs.SILVER_SQL),
+    (silver_jobs.bar_view_switch, silver_jobs.BAR_VIEW_SWITCH_SQL),
+    (landing_jobs.bronze_typed_scan, landing_jobs.BRONZE_TYPED_SCAN_SQL),
 ]
 
 
@@ -23,6 +26,20 @@ def test_matches_reference_sql(spark, scale, job, sql):
     assert_same(job(spark, d), sql, d)
 
 
+@pytest.mark.parametrize("content", [
+    "timestamp,open,high,low,close,symbol,volume\n",
+    "timestamp,open,high,low,close,volume,symbol\n2024-01-02 10:00:00,1,1,1,1,5\n",
+    "timestamp,open,high,low,close,volume,symbol\n2024-01-02 10:00:00,1,1,1,x,5,AAA\n",
+])
+def test_typed_read_fails_on_one_malformed_file(spark, tmp_path, content):
+    good = "timestamp,open,high,low,close,volume,symbol\n2024-01-02 10:00:00,1,1,1,1,5,AAA\n"
+    for name, text in (("good", good), ("bad", content)):
+        (tmp_path / f"file_name={name}.csv").mkdir()
+        (tmp_path / f"file_name={name}.csv" / "part.csv").write_text(text)
+    with pytest.raises(Exception):
+        read_bronze_typed(spark, str(tmp_path)).collect()
+
+
 def test_landing_refuses_to_overwrite(spark):
     d = tables("sf0.001")
     root = f"{run_folder(spark, 'landing_test')}/bronze"

@@ -19,8 +19,9 @@ from pyspark.sql import functions as F
 # One field per match, each introduced by a comma (the line gets a leading
 # one): a quoted field, or a run of characters up to the next comma.  Every
 # match consumes its comma, so an empty field never becomes an empty match
-# that the scan would step over.
-FIELD_PATTERN = r',("(?:[^"]|"")*"|[^,]*)'
+# that the scan would step over.  The quantifiers are possessive: they never
+# give characters back, so a quoted field of any length needs no stack.
+FIELD_PATTERN = r',("[^"]*+(?:""[^"]*+)*+"|[^,]*+)'
 
 
 def _col(c) -> Column:

@@ -8,8 +8,7 @@ from pyspark.sql import functions as F
 from tickmart.operators import feed, marts
 from tickmart.operators import settings as S
 from tickmart.plans.mart_sql import mart_sql
-from tickmart.sources import quote_feed
-from tickmart.sources.tables import read_table, table_path
+from tickmart.sources.tables import read_table
 
 
 def _responses(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -73,24 +72,22 @@ SELECT symbol, "timestamp", open, high, low, close, volume FROM (
 MONTHLY_SYMBOL_MART_SQL = mart_sql(f"bars AS ({MONTHLY_FEED_BARS_SQL})", daily=False)
 
 
+def latest_responses(responses: DataFrame, universe: DataFrame) -> DataFrame:
+    """The latest successful intraday response of each symbol in ``universe``."""
+    answered = feed.successful(responses).where(F.col("function") == feed.INTRADAY)
+    columns = [c for c in responses.columns if c != "symbol"]
+    newest = F.max_by(F.struct(*columns), F.struct("requested_at", "request_id")).alias("newest")
+    return answered.join(universe.select("symbol"), "symbol", "left_semi").groupBy("symbol").agg(newest).select(
+        "symbol", "newest.*"
+    )
+
+
 def scan_quote_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Fetch intraday bars for every configured symbol through the quote-feed
-    source, replaying the recorded responses, and tag them with the symbol."""
-    quote_feed.register(spark)
+    """The current intraday bars of every configured symbol, from its latest
+    successful response, tagged with the symbol."""
     universe = S.symbol_universe(read_table(spark, tables_dir, "app_settings"))
-    # The configured list is one settings value: a short list the driver
-    # needs to plan one fetch per symbol.
-    symbols = ",".join(sorted(r.symbol for r in universe.collect()))
-    fetched = (
-        spark.read.format("quote_feed")
-        .option("symbols", symbols)
-        .option("function", feed.INTRADAY)
-        .option("transport", "replay")
-        .option("recorded", table_path(tables_dir, "feed_responses"))
-        .load()
-        .withColumn("request_id", F.lit(None).cast("long"))
-    )
-    return feed.parse_responses(fetched).drop("request_id", "requested_at")
+    latest = latest_responses(read_table(spark, tables_dir, "feed_responses"), universe)
+    return feed.parse_responses(latest).drop("request_id", "requested_at")
 
 
 SCAN_QUOTE_FEED_SQL = r"""
@@ -98,8 +95,8 @@ WITH u AS (SELECT DISTINCT trim(item) AS symbol FROM (
     SELECT unnest(string_split(value, ',')) AS item FROM (SELECT DISTINCT value FROM app_settings WHERE key = 'symbols'))
   WHERE trim(item) <> ''),
 r AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY symbol ORDER BY requested_at DESC, request_id DESC) AS rn
-      FROM feed_responses WHERE function = 'INTRADAY' AND symbol IN (SELECT symbol FROM u)) WHERE rn = 1
-      AND status = 200 AND body IS NOT NULL),
+      FROM feed_responses WHERE function = 'INTRADAY' AND symbol IN (SELECT symbol FROM u)
+      AND status = 200 AND body IS NOT NULL) WHERE rn = 1),
 l AS (SELECT symbol, function, unnest(string_split(body, chr(13) || chr(10))) AS line,
              generate_subscripts(string_split(body, chr(13) || chr(10)), 1) AS i FROM r),
 f AS (SELECT *, string_split(line, ',') AS fs FROM l WHERE i > 1 AND line <> '')

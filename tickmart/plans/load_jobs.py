@@ -28,6 +28,7 @@ from tickmart.sinks import gold, search
 from tickmart.sinks.bronze import land_bars_csv
 from tickmart.sinks.paths import path_exists
 from tickmart.sinks.stage import stage
+from tickmart.sinks.versions import read_newest_version, write_new_version
 from tickmart.sinks.tables import touched_dates
 from tickmart.sources.bronze import read_bronze_typed
 from tickmart.sources.tables import read_table
@@ -63,10 +64,10 @@ def land_and_refresh(spark: SparkSession, bars: DataFrame, store: DailyStore, in
     Only the batch's own files are read back and only the touched date
     partitions of silver are scanned, so a run costs what its batch costs,
     not what the whole history costs.  Re-running with the same bars lands
-    nothing and changes nothing; after a failure the run can be repeated,
-    because a file is added to silver until the ledger records it and silver
-    duplicates are removed by the exact dedup in the mart.  Returns the
-    touched dates.
+    nothing and changes nothing.  After a failure at any step the run can be
+    repeated: the ledger records files only once the mart holds their bars, and
+    bars that reach silver twice are removed by the exact dedup in the mart.
+    Returns the touched dates.
     """
     # The batch is parsed once and reused by the landing and its checks.
     bars = stage(spark, bars, "landing-batch")
@@ -84,10 +85,10 @@ def land_and_refresh(spark: SparkSession, bars: DataFrame, store: DailyStore, in
     if not dates:
         return []
     fresh.write.mode("append").partitionBy("date").parquet(store.silver)
-    fresh.select("file_name").distinct().write.mode("append").parquet(store.ledger)
     silver = spark.read.schema(SILVER_LANDED_SCHEMA).parquet(store.silver).where(F.col("date").isin(dates))
     mart = marts.daily_mart(dedup.dedup_exact(silver.select(*BAR_COLUMNS)), interval_minutes)
     publish_daily_mart(spark, mart, store.mart, store.index, dates=dates)
+    fresh.select("file_name").distinct().write.mode("append").parquet(store.ledger)
     return dates
 
 
@@ -205,9 +206,9 @@ def next_state(responses: DataFrame, state: DataFrame | None) -> DataFrame:
 def run_catch_up(spark: SparkSession, responses: DataFrame, store: DailyStore, interval_minutes: int) -> list:
     """One catch-up run: contribute bars per the remembered last loaded day,
     land them, refresh touched dates, then remember the new last days."""
-    state = stage(spark, spark.read.parquet(store.state), "state") if path_exists(spark, store.state) else None
+    state = read_newest_version(spark, store.state)
     dates = land_and_refresh(spark, catch_up_bars(responses, state), store, interval_minutes)
-    next_state(responses, state).coalesce(1).write.mode("overwrite").parquet(store.state)
+    write_new_version(next_state(responses, state).coalesce(1), store.state)
     return dates
 
 

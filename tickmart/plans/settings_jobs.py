@@ -24,6 +24,24 @@ def _changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "settings_changes")
 
 
+# A move of the marts to the object store.
+STORAGE_UPDATES = {"object_storage": "s3", "retention_days": "30"}
+
+
+def settings_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The settings table, written anew with ``STORAGE_UPDATES`` and all other keys as they were."""
+    updates = spark.createDataFrame(list(STORAGE_UPDATES.items()), "key string, value string")
+    path = f"{run_folder(spark, 'settings_upsert')}/app_settings"
+    S.upsert(_settings(spark, tables_dir), updates).write.parquet(path)
+    return spark.read.schema("key string, value string").parquet(path)
+
+
+SETTINGS_UPSERT_SQL = """
+SELECT key, value FROM app_settings WHERE key NOT IN ('object_storage', 'retention_days')
+UNION ALL VALUES ('object_storage', 's3'), ('retention_days', '30')
+"""
+
+
 def settings_apply_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Final settings after all edits, written as the new settings table."""
     final = S.apply_changes(S.single_valued(_settings(spark, tables_dir)), _changes(spark, tables_dir))

@@ -4,11 +4,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from tickmart.functions.clock import utc_date
-from tickmart.operators import dedup
+from tickmart.operators import dedup, marts
 from tickmart.plans.bar_jobs import DEDUP_LATEST_SQL
-from tickmart.schema import BAR_COLUMNS, SILVER_SCHEMA
+from tickmart.plans.mart_sql import mart_sql
+from tickmart.schema import BAR_COLUMNS, MART_COLUMNS, MART_SCHEMA, SILVER_SCHEMA
 from tickmart.session import run_folder
 from tickmart.sinks.paths import path_exists
 from tickmart.sinks.stage import stage
@@ -43,6 +45,42 @@ def silver_materialize(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_silver(spark, path)
 
 
+def bar_view_switch(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The symbol mart read through one view name, bound in turn to the bars of
+    one store, to their key-unique table, and to the bars of the other store."""
+    base = run_folder(spark, "bar_view_switch")
+    loads = read_table(spark, tables_dir, "feed_loads")
+    stored = read_table(spark, tables_dir, "price_bars").join(loads.select("load_id", "store"), "load_id")
+    in_store = lambda store: stored.where(F.col("store") == store).drop("store")
+    materialize(in_store("hdfs"), loads, f"{base}/silver")
+    sources = {
+        "hdfs": dedup.dedup_exact(in_store("hdfs")),
+        "unique": read_silver(spark, f"{base}/silver"),
+        "s3": dedup.dedup_exact(in_store("s3")),
+    }
+    for source, bars in sources.items():
+        bind_view(spark, bars, "current_bars")
+        marts.symbol_mart(spark.table("current_bars")).write.parquet(f"{base}/mart/source={source}")
+    spark.catalog.dropTempView("current_bars")
+    schema = StructType([*MART_SCHEMA.fields, StructField("source", StringType())])
+    return spark.read.schema(schema).parquet(f"{base}/mart").select("source", *MART_COLUMNS)
+
+
+def _store_sql(source: str, store: str, unique: bool) -> str:
+    rank = """row_number() OVER (PARTITION BY b."timestamp", b.symbol ORDER BY l.landed_at DESC, b.load_id DESC,
+      b.open DESC NULLS LAST, b.high DESC NULLS LAST, b.low DESC NULLS LAST, b.close DESC NULLS LAST,
+      b.volume DESC NULLS LAST)"""
+    bars = f"""bars AS (SELECT DISTINCT "timestamp", open, high, low, close, volume, symbol FROM (
+      SELECT b.*, {rank if unique else 1} AS place FROM price_bars b JOIN feed_loads l USING (load_id)
+      WHERE l.store = '{store}') WHERE place = 1)"""
+    return f"SELECT '{source}' AS source, * FROM ({mart_sql(bars, daily=False)})"
+
+
+BAR_VIEW_SWITCH_SQL = " UNION ALL ".join(
+    [_store_sql("hdfs", "hdfs", False), _store_sql("unique", "hdfs", True), _store_sql("s3", "s3", False)]
+)
+
+
 def _winners(rows: DataFrame) -> DataFrame:
     """Newest version per key, keeping its landing so later merges can compare."""
     w = F.max(F.struct(*[F.col(c) for c in _VERSION + ["open", "high", "low", "close", "volume"]])).alias("_w")

@@ -1,17 +1,15 @@
 """The quote provider as a Spark data source.
 
 One input partition per configured symbol, so symbols are fetched in
-parallel on executors rather than one after another on one machine.  The
-transport is replaceable: ``http`` fetches a URL built from a template,
-``replay`` answers from recorded responses (a Parquet file of past
-responses), which is how tests and backfills run without the network.
-Task retries repeat requests, so land the result before reusing it.
+parallel on executors rather than one after another on one machine.  Each
+response comes from a URL built from a template.  Task retries repeat requests,
+so land the result before reusing it; jobs then read the landed responses.
 
 Register once per session with :func:`register`, then::
 
     spark.read.format("quote_feed").option("symbols", "AAA,BBB")
-         .option("function", "INTRADAY").option("transport", "replay")
-         .option("recorded", path).load()
+         .option("function", "INTRADAY")
+         .option("url", "https://host/query?f={function}&s={symbol}").load()
 """
 
 from __future__ import annotations
@@ -30,23 +28,6 @@ class SymbolPartition(InputPartition):
         self.symbol = symbol
 
 
-def _replay(options: dict, symbol: str, function: str):
-    """The most recent recorded response for ``symbol`` and ``function``."""
-    import pyarrow.compute as pc
-    import pyarrow.parquet as pq
-
-    table = pq.read_table(
-        options["recorded"],
-        columns=["symbol", "function", "requested_at", "status", "body", "request_id"],
-        filters=[("symbol", "=", symbol), ("function", "=", function)],
-    )
-    if table.num_rows == 0:
-        return None
-    order = pc.sort_indices(table, sort_keys=[("requested_at", "descending"), ("request_id", "descending")])
-    row = table.take(order.slice(0, 1)).to_pylist()[0]
-    return row["requested_at"], row["status"], row["body"]
-
-
 def _http(options: dict, symbol: str, function: str):
     """GET the URL template with ``{symbol}`` and ``{function}`` filled in."""
     import urllib.error
@@ -62,24 +43,18 @@ def _http(options: dict, symbol: str, function: str):
         return requested_at, err.code, None
 
 
-TRANSPORTS = {"replay": _replay, "http": _http}
-
-
 class QuoteFeedReader(DataSourceReader):
     def __init__(self, options: dict):
         self.options = dict(options)
         self.symbols = [s.strip() for s in self.options.get("symbols", "").split(",") if s.strip()]
         self.function = self.options.get("function", "INTRADAY")
-        self.transport = self.options.get("transport", "replay")
 
     def partitions(self):
         return [SymbolPartition(s) for s in dict.fromkeys(self.symbols)]
 
     def read(self, partition):
-        got = TRANSPORTS[self.transport](self.options, partition.symbol, self.function)
-        if got is not None:
-            requested_at, status, body = got
-            yield (partition.symbol, self.function, requested_at, status, body)
+        requested_at, status, body = _http(self.options, partition.symbol, self.function)
+        yield (partition.symbol, self.function, requested_at, status, body)
 
 
 class QuoteFeedDataSource(DataSource):

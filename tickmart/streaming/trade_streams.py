@@ -26,13 +26,12 @@ from tickmart.streaming.runner import land_and_stream, months_of
 TRADE_COLUMNS = [f.name for f in TRADE_SCHEMA.fields]
 
 
-def trade_stream(spark: SparkSession, root: str, max_files_per_trigger: int = 100) -> DataFrame:
-    return (
-        spark.readStream.schema(TRADE_SCHEMA)
-        .option("recursiveFileLookup", True)
-        .option("maxFilesPerTrigger", max_files_per_trigger)
-        .parquet(root)
-    )
+def trade_stream(spark: SparkSession, root: str, max_files_per_trigger: int | None = 100) -> DataFrame:
+    """The landed trades; without a limit, each trigger reads all that has landed."""
+    reader = spark.readStream.schema(TRADE_SCHEMA).option("recursiveFileLookup", True)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    return reader.parquet(root)
 
 
 def arrival_waves(spark: SparkSession, tables_dir: str, root: str) -> list:
@@ -152,13 +151,19 @@ def streaming_trade_bars(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def streaming_trade_bars_watermarked(spark: SparkSession, tables_dir: str, lateness: str = "1 hour") -> DataFrame:
     """15-minute bars emitted once final: prints later than ``lateness``
-    behind the newest print seen are dropped, and each bar is written once."""
+    behind the newest print of earlier arrivals are dropped, and each bar is
+    written once.
+
+    All that has arrived is read in one trigger.  The watermark moves between
+    triggers, so a split of one arrival into several would drop prints that
+    are on time, depending on how many files they lie in.
+    """
     base = run_folder(spark, "streaming_trade_bars_watermarked")
     arrivals, out, checkpoint = f"{base}/arrivals", f"{base}/bars", f"{base}/checkpoint"
 
     def build():
         bars = (
-            trade_stream(spark, arrivals, max_files_per_trigger=1)
+            trade_stream(spark, arrivals, max_files_per_trigger=None)
             .withWatermark("ts", lateness)
             .dropDuplicates(["trade_id", "ts"])
             .where(F.col("price").isNotNull())
