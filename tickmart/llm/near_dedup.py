@@ -134,7 +134,8 @@ def components(edges: DataFrame, staged: StagedTables) -> DataFrame:
         staged.drop("near", "step")
         staged.drop("edges", "found", keep_newest=True)
     staged.drop("edges")
-    found = found if found is not None else edges.select(F.col("a").alias("node"), F.col("b").alias("to"))
+    if found is None:
+        return edges.sparkSession.createDataFrame([], "node long, component long")
     return found.select("node", F.col("to").alias("component"))
 
 

@@ -140,8 +140,9 @@ def judge(
 def _threshold(scored: DataFrame) -> DataFrame:
     """One row: the score from which on ruled URLs are mostly allowed ones.
 
-    Scores fall into at most 2001 bins of 0.005; the border with the best mean
-    of the two classes' hit rates wins, the lowest one among equals.
+    Scores fall into at most 2001 bins of 0.005.  The border with the best mean
+    of the two classes' hit rates wins, the lowest one among equals, and lies
+    halfway between the scores on either side.
     """
     from pyspark.sql import Window
 
@@ -156,5 +157,9 @@ def _threshold(scored: DataFrame) -> DataFrame:
     below = Window.orderBy("bin").rowsBetween(Window.unboundedPreceding, -1)
     whole = Window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     share = lambda c, w: F.coalesce(F.sum(c).over(w), F.lit(0)) / F.sum(c).over(whole)
-    gained = bins.withColumn("gain", share("blocked", below) - share("allowed", below))
-    return gained.agg(F.min_by(F.col("bin") * 0.005 - 0.0025, F.struct(-F.col("gain"), F.col("bin"))))
+    gained = bins.select(
+        "bin",
+        (share("blocked", below) - share("allowed", below)).alias("gain"),
+        ((F.col("bin") + F.coalesce(F.max("bin").over(below), F.col("bin") - 1)) / 2 * 0.005).alias("border"),
+    )
+    return gained.agg(F.min_by("border", F.struct(-F.col("gain"), F.col("bin"))))
