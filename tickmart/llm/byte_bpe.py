@@ -244,13 +244,14 @@ class TextEncoder:
             else:
                 first, *words = text.split(" ")
                 parted.append([first, *[" " + word for word in words]])
-        if len(self._words) > self.most_words:
-            self._words.clear()
-        self._words |= self._encode_parts({p for parts in parted for p in parts if p not in self._words})
+        new = self._encode_parts({p for parts in parted for p in parts if p not in self._words})
+        self._words |= new
         encoded = [b"".join(map(self._words.__getitem__, parts)) for parts in parted]
-        for parts in parted:
-            if len(parts[0]) > 100:
-                self._words.pop(parts[0], None)
+        # Once the frequent words have been seen, later ones aren't kept; whole texts never are.
+        full = len(self._words) > self.most_words
+        for part in new:
+            if full or len(part) > 100:
+                del self._words[part]
         return encoded
 
     def decode(self, ids: bytes | None) -> bytes:

@@ -35,8 +35,20 @@ HOST_RULES = [
 ]
 
 
-def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
+def prepare_session(spark: SparkSession) -> None:
+    """Let Python workers import this package and take texts in small batches.
+
+    Texts are much longer than the values that the default batch of 10,000 rows
+    is meant for; a batch size that the session has set itself stays.
+    """
     ship_package(spark)
+    batch = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    if spark.conf.get(batch) == "10000":
+        spark.conf.set(batch, "1000")
+
+
+def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
+    prepare_session(spark)
     return read_table(spark, tables_dir, name)
 
 

@@ -46,8 +46,6 @@ class _WordIds:
 
     def encode(self, texts: list[str | None]) -> Iterator[bytes]:
         split = [(text or "").split(" ") for text in texts]
-        if len(self._words) > self.most_words:
-            self._words = {"": b""}
         new = list({word for words in split for word in words if word not in self._words})
         for i in range(0, len(new), 20_000):
             part = new[i : i + 20_000]
@@ -55,6 +53,10 @@ class _WordIds:
             self._words |= {w: np.array(e.ids, "<u4").tobytes() for w, e in zip(part, found)}
         for words in split:
             yield b"".join(map(self._words.__getitem__, words))
+        if len(self._words) > self.most_words:
+            # The frequent words have been seen by now, so later ones aren't kept.
+            for word in new:
+                del self._words[word]
 
 
 _tokenizers: dict[int, _WordIds] = {}
