@@ -12,14 +12,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickmart.llm import byte_bpe, jobs, language, line_dedup, near_dedup, packing, secret_scan
-from tickmart.session import ship_package
 from tickmart.sinks.stage import StagedTables
 from tickmart.sources.tables import read_table
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop documents without a clear language; ``lang`` becomes the one found."""
-    ship_package(spark)
+    jobs.prepare_session(spark)
     found = language.identify(spark, docs, F.col("text"), F.col("lang"), F.col("source"))
     kept = found.where("language_id.kept")
     return kept.withColumn("lang", F.coalesce("language_id.language", "lang")).select(*docs.columns)
@@ -27,21 +26,21 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, tables_dir: str)
 
 def delete_repeated_passages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Take out passages that an earlier document has, and documents that were nothing else."""
-    ship_package(spark)
+    jobs.prepare_session(spark)
     rest = line_dedup.delete_repeated_passages(spark, docs)
     return rest.where(F.trim("text") != "").withColumn("n_chars", F.length("text").cast("long"))
 
 
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Keep one document of each group of near-duplicates."""
-    ship_package(spark)
+    jobs.prepare_session(spark)
     gone = near_dedup.group_near_duplicates(spark, docs).where("not kept").select("doc_id")
     return docs.join(gone, "doc_id", "left_anti").select(*docs.columns)
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Replace secrets within the texts."""
-    ship_package(spark)
+    jobs.prepare_session(spark)
     ranks = byte_bpe.read_ranks(jobs.tokenizer_file("byte_bpe_50k.tiktoken"))
     found = docs.withColumn("_secrets", secret_scan.find_secrets(spark, F.col("text"), ranks))
     masked = found.withColumn("text", secret_scan.mask(F.col("text"), F.col("_secrets")))
@@ -50,7 +49,7 @@ def mask_secrets(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataF
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Tokenise the documents and pack them into sequences of 2048 tokens."""
-    ship_package(spark)
+    jobs.prepare_session(spark)
     return packing.pack_documents(spark, docs, jobs.tokenizer_file("word_bpe_49k.json"))
 
 
