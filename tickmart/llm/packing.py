@@ -34,7 +34,7 @@ PIECE_SCHEMA = "doc_id long, piece int, start long, length long, ids_crc32 long"
 class _WordIds:
     """Ids of texts under a tokenizer that never joins characters across a space."""
 
-    most_words = 400_000
+    most_words = 250_000
 
     def __init__(self, tokenizer_json: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
