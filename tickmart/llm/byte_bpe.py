@@ -207,7 +207,7 @@ class PrefixTable:
 class TextEncoder:
     """Encodes and decodes whole texts, keeping the ids of the words seen before."""
 
-    most_words = 250_000
+    most_words = 800_000
 
     def __init__(self, rank_file: bytes):
         self.vocabulary = Vocabulary(rank_file)
