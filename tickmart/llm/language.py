@@ -63,12 +63,14 @@ def address_suffix(host: Column) -> Column:
 def _triples(texts: list[bytes | None]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """For blocks of texts: the slots of their character triples, and each text's end in them."""
     for _, block in blocks(texts):
-        data = np.frombuffer(b" ".join([*block, b"  "]).translate(_FOLD), np.uint8).astype(np.uint32)
+        # Two spaces between texts keep their triples apart, so no text's score depends on its neighbours.
+        padded = b"  ".join([b"", *block, b""]).translate(_FOLD)
+        data = np.frombuffer(padded, np.uint8).astype(np.uint32)
         code = data[:-2] << 16 | data[1:-1] << 8 | data[2:]
         used = code != 0x202020
         slots = ((code * np.uint32(0x9E3779B1)) >> np.uint32(19))[used]
-        ends = np.cumsum([len(text) + 1 for text in block])
-        yield slots, np.concatenate([[0], np.cumsum(used)])[np.minimum(ends, len(used))]
+        ends = np.cumsum([len(text) + 2 for text in block])
+        yield slots, np.cumsum(used)[ends - 1]
 
 
 def _character_model(docs: DataFrame, languages: list[str]) -> np.ndarray:
@@ -109,9 +111,11 @@ def _text_evidence(spark: SparkSession, text: Column, model: np.ndarray) -> Colu
     def evidence(texts: pa.Array) -> pa.Array:
         found = []
         for slots, ends in _triples(texts.to_pylist()):
-            sums = [np.concatenate([[0], np.cumsum(column[slots], dtype=np.float64)]) for column in shared.value.T]
-            totals = np.diff(np.stack(sums)[:, np.concatenate([[0], ends])], axis=1).T * _WEIGHT
             lengths = np.diff(ends, prepend=0)
+            totals = np.empty((len(ends), shared.value.shape[1]))
+            for i, column in enumerate(shared.value.T):
+                sums = np.cumsum(np.append(np.float32(0), column[slots]), dtype=np.float64)
+                totals[:, i] = np.diff(sums[ends], prepend=0) * _WEIGHT
             found += [row.tolist() if n else None for row, n in zip(totals, lengths)]
         return pa.array(found, pa.list_(pa.float64()))
 

@@ -47,8 +47,8 @@ def _sketch(words: np.ndarray) -> tuple:
     if not len(found):
         return 0, None, None, None, None
     values = np.full(len(_SEEDS), np.iinfo(np.uint64).max)
-    for at in range(0, len(found), 4096):
-        part = (found[at : at + 4096] ^ _SEEDS[:, None]) * np.uint64(0xD6E8FEB86659FD93)
+    for at in range(0, len(found), 1024):
+        part = (found[at : at + 1024] ^ _SEEDS[:, None]) * np.uint64(0xD6E8FEB86659FD93)
         part ^= part >> np.uint64(32)
         np.minimum(values, (part * np.uint64(0xD6E8FEB86659FD93)).min(axis=1), out=values)
     key = np.arange(2 * _KEYS, dtype=np.uint64)

@@ -12,7 +12,7 @@ from collections.abc import Iterator
 import numpy as np
 
 _SPACES = b" \t\n\x0b\x0c\r"
-_BLOCK_BYTES = 1 << 20
+_BLOCK_BYTES = 1 << 18
 _IS_SPACE = np.isin(np.arange(256, dtype=np.uint8), np.frombuffer(_SPACES, np.uint8))
 _BYTE_CODES = np.random.default_rng(20).integers(1, 1 << 63, 256, np.uint64) * np.uint64(2) + np.uint64(1)
 _BASE, _INVERSE = 0x9E3779B97F4A7C15, pow(0x9E3779B97F4A7C15, -1, 1 << 64)
@@ -46,7 +46,7 @@ def word_hashes(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
 
 
 def blocks(texts: list[bytes | None]) -> Iterator[tuple[int, list[bytes]]]:
-    """Consecutive texts of about a megabyte together, each with the index of its first."""
+    """Consecutive texts of about 256 kB together, each with the index of its first."""
     first, size, block = 0, 0, []
     for i, text in enumerate(texts):
         text = text or b""
