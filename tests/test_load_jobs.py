@@ -75,7 +75,7 @@ def test_rerun_after_a_failed_step_gives_the_clean_result(spark, monkeypatch, st
 
 def test_rerun_after_a_crash_before_the_ledger_gives_the_clean_result(spark):
     from tickmart.functions.clock import utc_date
-    from tickmart.sinks.bronze import land_bars_csv
+    from tickmart.sinks.bronze import land_bars_csv_by_day
     from tickmart.sources.bronze import read_bronze_typed
 
     d = tables("sf0.01")
@@ -86,8 +86,8 @@ def test_rerun_after_a_crash_before_the_ledger_gives_the_clean_result(spark):
 
     crashed = J.DailyStore(run_folder(spark, "rerun_crashed"))
     bars = J.previous_day_bars(J.intraday_ok(subset))
-    land_bars_csv(spark, bars, crashed.bronze, if_exists="skip")
-    landed = read_bronze_typed(spark, crashed.bronze).withColumn("date", utc_date("timestamp"))
+    land_bars_csv_by_day(bars, crashed.bronze)
+    landed = read_bronze_typed(spark, crashed.bronze).drop("landed").withColumn("date", utc_date("timestamp"))
     landed.write.mode("append").partitionBy("date").parquet(crashed.silver)
     # The first attempt stopped here: silver holds the bars, the ledger and mart do not.
     J.run_incremental(spark, subset, crashed, 15)

@@ -72,3 +72,15 @@ def test_daily_mart_stream_restarted_after_single_loads(spark):
 
     land_and_stream([wave(g) for g in groups], build)
     assert_same(read_daily_mart(spark, f"{base}/mart"), DAILY_MART_SQL, d)
+
+
+def test_raw_totals_stream_counts_files_without_a_stamp(spark, tmp_path):
+    from pyspark.sql import functions as F
+
+    d = tables("sf0.001")
+    lines = spark.read.parquet(f"{d}/feed_lines.parquet")
+    first = lines.agg(F.min("file_name")).first()[0]
+    name = F.when(F.col("file_name") == first, "unstamped.csv").otherwise(F.col("file_name"))
+    lines.withColumn("file_name", name).write.parquet(f"{tmp_path}/feed_lines.parquet")
+    # Totals do not depend on file names.
+    assert_same(raw_totals_stream.streaming_raw_volume_totals(spark, str(tmp_path)), RAW_VOLUME_TOTALS_SQL, d)

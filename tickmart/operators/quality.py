@@ -97,12 +97,13 @@ def load_audit(bars: DataFrame, loads: DataFrame) -> DataFrame:
 
     Loads order by (landed_at, load_id).  Each distinct bar and each key is
     tagged with the first load that brought it, by a window partitioned by
-    the bar or key (so no partition is larger than the repeats of one bar),
-    and the counts are taken per load.
+    the bar or key (so no partition is larger than the repeats of one key),
+    and the counts are taken per load.  Rows are dealt by key once, which
+    serves the removal of repeats and both windows.
     """
     order = loads.select("load_id", F.struct("landed_at", "load_id").alias("_o"))
-    landed = bars.join(order, "load_id").select("_o", "load_id", *BAR_COLUMNS).distinct()
     key = ["timestamp", "symbol"]
+    landed = bars.join(order, "load_id").select("_o", "load_id", *BAR_COLUMNS).repartition(*key).distinct()
     tagged = landed.withColumn("_first_bar", F.min("_o").over(Window.partitionBy(*BAR_COLUMNS))).withColumn(
         "_first_key", F.min("_o").over(Window.partitionBy(*key))
     )

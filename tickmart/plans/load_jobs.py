@@ -25,13 +25,13 @@ from tickmart.plans.publish_jobs import publish_daily_mart, read_daily_mart
 from tickmart.schema import BAR_COLUMNS, BAR_SCHEMA, MEASURES
 from tickmart.session import run_folder
 from tickmart.sinks import gold, search
-from tickmart.sinks.bronze import land_bars_csv
+from tickmart.sinks.bronze import land_bars_csv, land_bars_csv_by_day, with_landing_day
 from tickmart.sinks.paths import path_exists
-from tickmart.sinks.stage import stage
+from tickmart.sinks.stage import StagedTables
 from tickmart.sinks.versions import read_newest_version, write_new_version
 from tickmart.sinks.tables import touched_dates
 from tickmart.sources.bronze import read_bronze_typed
-from tickmart.sources.tables import read_table
+from tickmart.sources.tables import read_dates, read_table
 
 SILVER_LANDED_SCHEMA = StructType(
     BAR_SCHEMA.fields + [StructField("file_name", StringType()), StructField("date", DateType())]
@@ -61,31 +61,42 @@ def land_and_refresh(spark: SparkSession, bars: DataFrame, store: DailyStore, in
     that silver does not hold yet, and recompute and republish the daily mart
     of the touched dates.
 
-    Only the batch's own files are read back and only the touched date
-    partitions of silver are scanned, so a run costs what its batch costs,
-    not what the whole history costs.  Re-running with the same bars lands
+    Only files of the batch's landing days are read back and only the touched
+    dates of silver are opened, so a run costs what its batch costs, not what
+    the whole history costs; file names are only ever joined, never gathered.  Re-running with the same bars lands
     nothing and changes nothing.  After a failure at any step the run can be
     repeated: the ledger records files only once the mart holds their bars, and
     bars that reach silver twice are removed by the exact dedup in the mart.
     Returns the touched dates.
     """
+    staged = StagedTables(spark, "daily-load")
+    try:
+        return _land_and_refresh(spark, bars, store, interval_minutes, staged)
+    finally:
+        staged.drop("batch", "landed")
+
+
+def _land_and_refresh(
+    spark: SparkSession, bars: DataFrame, store: DailyStore, interval_minutes: int, staged: StagedTables
+) -> list:
+    if path_exists(spark, store.ledger):
+        done = spark.read.schema("file_name string").parquet(store.ledger)
+        bars = bars.join(done, "file_name", "left_anti")
     # The batch is parsed once and reused by the landing and its checks.
-    bars = stage(spark, bars, "landing-batch")
-    names = {r[0] for r in bars.select("file_name").distinct().collect()}
-    if not names:
+    batch = staged.put(bars, "batch")
+    days = touched_dates(with_landing_day(batch), "landed")
+    if not days:
         return []
-    land_bars_csv(spark, bars, store.bronze, if_exists="skip", names=names)
-    if path_exists(spark, store.ledger) and names:
-        done = spark.read.parquet(store.ledger).where(F.col("file_name").isin(sorted(names)))
-        names -= {r[0] for r in done.collect()}
-    if not names:
-        return []
-    fresh = stage(spark, read_bronze_typed(spark, store.bronze, sorted(names)).withColumn("date", utc_date("timestamp")), "landed")
+    land_bars_csv_by_day(batch, store.bronze)
+    landed = read_bronze_typed(spark, store.bronze, days)
+    own = landed.join(batch.select("file_name").distinct(), "file_name", "left_semi")
+    columns = [field.name for field in SILVER_LANDED_SCHEMA]
+    fresh = staged.put(own.withColumn("date", utc_date("timestamp")).select(*columns), "landed")
     dates = touched_dates(fresh)
     if not dates:
         return []
     fresh.write.mode("append").partitionBy("date").parquet(store.silver)
-    silver = spark.read.schema(SILVER_LANDED_SCHEMA).parquet(store.silver).where(F.col("date").isin(dates))
+    silver = read_dates(spark, store.silver, SILVER_LANDED_SCHEMA, dates)
     mart = marts.daily_mart(dedup.dedup_exact(silver.select(*BAR_COLUMNS)), interval_minutes)
     publish_daily_mart(spark, mart, store.mart, store.index, dates=dates)
     fresh.select("file_name").distinct().write.mode("append").parquet(store.ledger)

@@ -30,12 +30,11 @@ def bar_revisions(spark: SparkSession, tables_dir: str) -> DataFrame:
 def bar_sanity_violations(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rows breaking bar rules go to a quarantine table, clean rows to the passed table.
 
-    The rules are checked once; the result is stored and both tables are
-    written from it.  Returns the quarantine table.
+    The rules are cheap, so each table is written straight from the source.
+    Returns the quarantine table.
     """
     base = run_folder(spark, "bar_sanity_violations")
-    Q.sanity_reasons(_bars(spark, tables_dir)).write.parquet(f"{base}/checked")
-    checked = spark.read.parquet(f"{base}/checked")
+    checked = Q.sanity_reasons(_bars(spark, tables_dir))
     Q.violations(checked).write.parquet(f"{base}/quarantine")
     Q.clean(checked).write.parquet(f"{base}/clean")
     return spark.read.parquet(f"{base}/quarantine")

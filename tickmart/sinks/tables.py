@@ -41,4 +41,5 @@ def replace_date_partitions(df: DataFrame, path: str) -> None:
 
 def touched_dates(df: DataFrame, date_col: str = "date") -> list:
     """Distinct dates of a batch, for partition pruning (bounded by the calendar)."""
-    return [r[0] for r in df.select(F.col(date_col)).distinct().collect()]
+    dates = df.select(F.col(date_col)).where(F.col(date_col).isNotNull()).distinct()
+    return [r[0] for r in dates.collect()]

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from tickmart.schema import TABLE_SCHEMAS
 
@@ -18,3 +19,11 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     if schema is not None:
         reader = reader.schema(schema)
     return reader.parquet(table_path(tables_dir, name))
+
+
+def read_dates(spark: SparkSession, path: str, schema: StructType, dates: list) -> DataFrame:
+    """The given dates of a Parquet table partitioned by ``date`` first.
+
+    Their folders are named directly, so the rest of the table is not even listed.
+    """
+    return spark.read.schema(schema).option("basePath", path).parquet(*(f"{path}/date={date}" for date in dates))
