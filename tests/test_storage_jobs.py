@@ -3,6 +3,7 @@ import pytest
 from tests.compare import assert_same
 from tests.conftest import tables
 from tickmart.plans import jdbc_jobs, landing_jobs, silver_jobs
+from tickmart.sinks import bronze
 from tickmart.sinks.bronze import LandingConflict, land_bars_csv
 from tickmart.session import run_folder
 from tickmart.sources.bronze import read_bronze_typed
@@ -50,3 +51,24 @@ def test_landing_refuses_to_overwrite(spark):
         land_bars_csv(spark, bars, root)
     land_bars_csv(spark, bars, root, if_exists="skip")
     assert spark.read.text(root).count() == bars.count() + bars.select("file_name").distinct().count()
+
+
+def test_a_landing_that_broke_off_is_replaced_by_the_next(spark, monkeypatch):
+    root = f"{run_folder(spark, 'landing_broken_off')}/bronze"
+    bars = spark.createDataFrame(
+        [(None, None, None, None, None, 5, "AAA", "1704153600_AAA.csv")],
+        "timestamp timestamp, open decimal(9,4), high decimal(9,4), low decimal(9,4), close decimal(9,4),"
+        " volume long, symbol string, file_name string",
+    )
+
+    def fail(*_):
+        raise OSError("the connection was lost")
+
+    with monkeypatch.context() as broken:
+        broken.setattr(bronze, "_register", fail)
+        with pytest.raises(OSError):
+            land_bars_csv(spark, bars, root)
+    land_bars_csv(spark, bars, root)
+    with pytest.raises(LandingConflict):
+        land_bars_csv(spark, bars, root)
+    assert spark.read.option("header", True).csv(root).count() == 1

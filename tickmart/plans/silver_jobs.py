@@ -13,7 +13,7 @@ from tickmart.plans.mart_sql import mart_sql
 from tickmart.schema import BAR_COLUMNS, MART_COLUMNS, MART_SCHEMA, SILVER_SCHEMA
 from tickmart.session import run_folder
 from tickmart.sinks.paths import path_exists
-from tickmart.sinks.stage import stage
+from tickmart.sinks.stage import StagedTables
 from tickmart.sinks.tables import replace_date_partitions, touched_dates, write_partitioned_by_date
 from tickmart.sources.tables import read_table
 
@@ -104,7 +104,8 @@ def merge_loads(spark: SparkSession, bars: DataFrame, loads: DataFrame, silver_p
         batch_loads = batch_loads.join(spark.read.parquet(ledger_path), "load_id", "left_anti")
     rows = bars.join(batch_loads, "load_id")
     incoming = _winners(rows).withColumn("date", utc_date("timestamp"))
-    incoming = stage(spark, incoming, "silver-batch")
+    staged = StagedTables(spark, "silver-merge")
+    incoming = staged.put(incoming, "batch")
     dates = touched_dates(incoming)
     if dates:
         merged = incoming
@@ -114,9 +115,10 @@ def merge_loads(spark: SparkSession, bars: DataFrame, loads: DataFrame, silver_p
                 "date", utc_date("timestamp")
             )
         # The partitions being replaced are also being read: materialise first.
-        merged = stage(spark, merged, "silver-merged").sortWithinPartitions("timestamp", "symbol")
+        merged = staged.put(merged, "merged").sortWithinPartitions("timestamp", "symbol")
         replace_date_partitions(merged, silver_path)
     batch_loads.select("load_id").write.mode("append").parquet(ledger_path)
+    staged.drop("batch", "merged")
     return dates
 
 

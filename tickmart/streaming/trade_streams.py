@@ -18,7 +18,7 @@ from tickmart.functions.clock import floor_to_minutes, utc_date
 from tickmart.schema import BAR_COLUMNS, TRADE_SCHEMA
 from tickmart.session import run_folder
 from tickmart.sinks.paths import path_exists
-from tickmart.sinks.stage import stage
+from tickmart.sinks.stage import StagedTables
 from tickmart.sinks.tables import replace_date_partitions, touched_dates
 from tickmart.sources.tables import read_table
 from tickmart.streaming.runner import land_and_stream, months_of
@@ -110,17 +110,18 @@ def upsert_bars(spark: SparkSession, path: str):
     """foreachBatch: replace the updated bars in the date-partitioned bar table."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        updated = stage(spark, batch.withColumn("date", utc_date("timestamp")), "bar-updates")
+        staged = StagedTables(spark, "bar-updates")
+        updated = staged.put(batch.withColumn("date", utc_date("timestamp")), "updated")
         dates = touched_dates(updated)
-        if not dates:
-            return
         merged = updated
-        if path_exists(spark, path):
+        if dates and path_exists(spark, path):
             stored = spark.read.parquet(path).where(F.col("date").isin(dates))
             keys = updated.select("symbol", "timestamp")
             merged = stored.join(keys, ["symbol", "timestamp"], "left_anti").unionByName(updated)
         # The partitions being replaced are also being read: materialise first.
-        replace_date_partitions(stage(spark, merged, "bars-merged"), path)
+        if dates:
+            replace_date_partitions(staged.put(merged, "merged"), path)
+        staged.drop("updated", "merged")
 
     return write
 
