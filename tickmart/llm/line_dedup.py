@@ -1,11 +1,13 @@
 """Deleting passages of whole lines that repeat an earlier passage.
 
-Every text is a row of line hashes.  Windows slide over it that are just long
-enough to hold a passage worth deleting, and the smallest hash in each window
-becomes a fingerprint.  Two copies of a passage contain the same windows, so
-they are sure to share a fingerprint.  Each fingerprint is joined with its first
-occurrence; from there the match is extended line by line both ways, and if the
-repeated run is long enough, its later copy is deleted.
+Every text is a row of line hashes.  From each line a window reaches forwards,
+and another one backwards, just as far as it takes to hold a passage worth
+deleting.  Each window is hashed as a whole, and wherever its hash has come up
+before, its lines are deleted.
+
+No longer match has to be looked for: each line of a repeated passage lies in a
+window that is within the passage, so it goes whichever earlier copy the window
+is compared with.
 
 Texts come in the order of their ``doc_id``.  The first occurrence of a line is
 never deleted, so every line of the corpus survives somewhere.
@@ -16,66 +18,46 @@ from __future__ import annotations
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, IntegerType, StringType
+from pyspark.sql.types import StringType
 
 from tickmart.sinks.stage import StagedTables
 
-_POSITIONS = ArrayType(IntegerType())
-
-
-def _window_minima(hashes: list[int], lengths: list[int], least: int) -> list[int]:
-    """Where the smallest hash of each window lies, the first of equal ones.
-
-    A window starts at every line and ends where it holds ``least`` characters.
-    """
-    found, end, last_end, size = [], 0, 0, 0
-    for start in range(len(hashes)):
-        while end < len(hashes) and size < least:
-            size += lengths[end]
-            end += 1
-        if size < least:
-            break
-        if not found or found[-1] < start:
-            found.append(min(range(start, end), key=lambda i: (hashes[i], i)))
-        else:
-            smallest = found[-1]
-            for i in range(max(start, last_end), end):
-                if hashes[i] < hashes[smallest]:
-                    smallest = i
-            if smallest != found[-1]:
-                found.append(smallest)
-        last_end = end
-        size -= lengths[start]
-    return found
-
-
-def _repeated_lines(
-    own: list[int], lengths: list[int], source: list[int], matches: list[dict], least: int
-) -> list[int]:
-    """The lines of ``own`` in runs of at least ``least`` characters that ``source`` has too."""
-    deleted, done = set(), set()
-    for match in sorted(matches, key=lambda m: (m["at"], m["first"])):
-        at, first = match["at"], match["first"]
-        if (at, at - first) in done:
-            continue
-        start = end = at
-        while start and first - (at - start) > 0 and own[start - 1] == source[first - (at - start) - 1]:
-            start -= 1
-        while end < len(own) and first + end - at < len(source) and own[end] == source[first + end - at]:
+_WINDOWS = "array<struct<hash:long,start:int,end:int>>"
+# Windows are hashed as polynomials of their line hashes, modulo the largest prime of 64 bits.
+_PRIME, _BASE = (1 << 64) - 59, 0x9E3779B97F4A7C15
+
+
+def _windows(hashes: list[int], lengths: list[int], least: int) -> list[tuple[int, int, int]]:
+    """(hash, start, end) of the shortest windows of ``least`` characters from and up to each line."""
+    count = len(hashes)
+    sums, powers, sizes = [0], [1], [0]
+    for value, length in zip(hashes, lengths):
+        sums.append((sums[-1] * _BASE + value) % _PRIME)
+        powers.append(powers[-1] * _BASE % _PRIME)
+        sizes.append(sizes[-1] + length)
+    places, start, end = set(), 0, 0
+    for line in range(count):
+        while end < count and sizes[end] - sizes[line] < least:
             end += 1
-        done.update((i, at - first) for i in range(start, end))
-        if sum(lengths[start:end]) >= least:
-            deleted.update(range(start, end))
-    return sorted(deleted)
+        if sizes[end] - sizes[line] >= least:
+            places.add((line, end))
+        while sizes[line + 1] - sizes[start + 1] >= least:
+            start += 1
+        if sizes[line + 1] - sizes[start] >= least:
+            places.add((start, line + 1))
+    return [((sums[e] - sums[s] * powers[e - s]) % _PRIME - (1 << 63), s, e) for s, e in sorted(places)]
 
 
 @F.arrow_udf(StringType())
 def _without(texts: pa.Array, deleted: pa.Array) -> pa.Array:
-    def rest(text: str | None, gone: list[int] | None) -> str | None:
+    def rest(text: str | None, gone: list[dict] | None) -> str | None:
         if text is None or not gone:
             return text
-        gone = set(gone)
-        return "\n".join(line for i, line in enumerate(text.split("\n")) if i not in gone)
+        lines, left, at = text.split("\n"), [], 0
+        for start, end in sorted((span["start"], span["end"]) for span in gone):
+            left += lines[at:start]
+            at = max(at, end)
+        return "\n".join(left + lines[at:])
 
     return pa.array((rest(t.as_py(), d.as_py()) for t, d in zip(texts, deleted)), pa.string())
 
@@ -96,43 +78,27 @@ def delete_repeated_passages(
     )
     each = lambda change: F.transform(F.split("text", "\n"), change)
 
-    @F.arrow_udf(_POSITIONS)
-    def minima(hashes: pa.Array, lengths: pa.Array) -> pa.Array:
+    @F.arrow_udf(_WINDOWS)
+    def windows(hashes: pa.Array, lengths: pa.Array) -> pa.Array:
         rows = zip(hashes.to_pylist(), lengths.to_pylist())
-        return pa.array((_window_minima(h, n, least_characters) for h, n in rows), pa.list_(pa.int32()))
+        window = pa.struct([("hash", pa.int64()), ("start", pa.int32()), ("end", pa.int32())])
+        found = ([dict(zip(("hash", "start", "end"), w)) for w in _windows(*row, least_characters)] for row in rows)
+        return pa.array(found, pa.list_(window))
 
+    hashes, lengths = each(lambda line: F.xxhash64(line)), each(lambda line: F.length(line))
     lined = docs.where(F.length("text") >= least_characters).select(
-        key.alias("doc"),
-        each(lambda line: F.xxhash64(line)).alias("hashes"),
-        each(lambda line: F.length(line)).alias("lengths"),
+        key.alias("doc"), windows(hashes, lengths).alias("windows")
     )
-    lined = staged.put(lined.withColumn("marks", minima("hashes", "lengths")), "lines")
-    marks = lined.select("doc", F.explode("marks").alias("at"), F.get("hashes", F.col("at")).alias("hash"))
-    place = F.struct("doc", "at")
+    marks = staged.put(lined, "windows").select("doc", F.inline("windows"))
+    place = F.struct("doc", "start")
     firsts = marks.groupBy("hash").agg(
         F.min(place).alias("first"), (F.min(place) < F.max(place)).alias("repeated")
     )
-    matched = (
+    deleted = (
         marks.join(firsts.where("repeated").select("hash", "first"), "hash")
         .where(place > F.col("first"))
-        .groupBy("doc", F.col("first.doc").alias("source"))
-        .agg(F.collect_set(F.struct("at", F.col("first.at").alias("first"))).alias("matches"))
-    )
-
-    @F.arrow_udf(_POSITIONS)
-    def repeated(own: pa.Array, lengths: pa.Array, source: pa.Array, matches: pa.Array) -> pa.Array:
-        rows = zip(*(column.to_pylist() for column in (own, lengths, source, matches)))
-        return pa.array((_repeated_lines(*row, least_characters) for row in rows), pa.list_(pa.int32()))
-
-    once = lined.dropDuplicates(["doc"])
-    sources = once.select(F.col("doc").alias("source"), F.col("hashes").alias("source_hashes"))
-    deleted = (
-        matched.join(sources, "source")
-        .join(once.select("doc", "hashes", "lengths"), "doc")
-        .select("doc", repeated("hashes", "lengths", "source_hashes", "matches").alias("gone"))
-        .where(F.size("gone") > 0)
         .groupBy("doc")
-        .agg(F.array_distinct(F.flatten(F.collect_list("gone"))).alias("gone"))
+        .agg(F.collect_set(F.struct("start", "end")).alias("gone"))
     )
     keyed = docs.select(F.struct("*").alias("row"), key.alias("doc"))
     joined = keyed.join(staged.put(deleted, "deleted"), "doc", "left")
