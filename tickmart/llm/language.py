@@ -9,7 +9,9 @@ its address suffix the fewer pages it has, which is in turn drawn towards that
 of all pages.
 
 Character counts by declared language, and the mixes by host and suffix, are
-grouped aggregations over all documents.
+grouped aggregations over all documents.  A language has a model as soon as
+there is enough text to learn it from, however rare it is among all documents;
+where even that is missing, the declaration alone counts.
 """
 
 from __future__ import annotations
@@ -25,7 +27,9 @@ from tickmart.llm.words import blocks
 from tickmart.sinks.stage import StagedTables
 
 _SLOTS = 1 << 13
-_LEAST_SHARE = 0.001  # of declared documents, for a language to be known
+_LEAST_TRIPLES = 5000  # of characters in declared texts, for a language to have a model
+_PSEUDO_TRIPLES = 1000.0
+_TABLES_AT_ONCE = 256  # of counts by language, 64 kB each, in a task
 _DECLARED_RIGHT = 0.9
 _WEIGHT = 0.2  # of a character triple, as neighbouring ones say much the same
 _PSEUDO_PAGES = 20.0
@@ -73,34 +77,56 @@ def _triples(texts: list[bytes | None]) -> Iterator[tuple[np.ndarray, np.ndarray
         yield slots, np.cumsum(used)[ends - 1]
 
 
-def _character_model(docs: DataFrame, languages: list[str]) -> np.ndarray:
-    """Log-probability of each triple slot (rows) in each language (columns)."""
+def _triple_counts(docs: DataFrame) -> DataFrame:
+    """(declared, slot, n): how often each declared language has each triple slot."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        found = np.zeros((len(languages), _SLOTS), np.int64)
+        found: dict[str, np.ndarray] = {}
+
+        def counted() -> Iterator[pa.RecordBatch]:
+            for code, table in found.items():
+                slots = np.flatnonzero(table)
+                columns = [pa.array([code] * len(slots), pa.string()), pa.array(slots), pa.array(table[slots])]
+                yield pa.record_batch(columns, names=["declared", "slot", "n"])
+            found.clear()
+
         for batch in batches:
-            known = batch.filter(pa.compute.is_in(batch.column("declared"), pa.array(languages)))
-            which = [languages.index(code) for code in known.column("declared").to_pylist()]
-            at = 0
-            for slots, ends in _triples(known.column("text").to_pylist()):
+            codes = iter(batch.column("declared").to_pylist())
+            for slots, ends in _triples(batch.column("text").to_pylist()):
                 for start, end in zip(np.concatenate([[0], ends]), ends):
-                    found[which[at]] += np.bincount(slots[start:end], minlength=_SLOTS)
-                    at += 1
-        language, slot = np.nonzero(found)
-        yield pa.record_batch(
-            [pa.array(language), pa.array(slot), pa.array(found[language, slot])], names=["language", "slot", "n"]
-        )
-
-    rows = (
-        docs.select("declared", F.col("text").cast("binary").alias("text"))
-        .mapInArrow(count, "language long, slot long, n long")
-        .groupBy("language", "slot")
+                    code = next(codes)
+                    if code not in found:
+                        if len(found) == _TABLES_AT_ONCE:
+                            yield from counted()
+                        found[code] = np.zeros(_SLOTS, np.int64)
+                    found[code] += np.bincount(slots[start:end], minlength=_SLOTS)
+        yield from counted()
+
+    return (
+        docs.where("declared is not null")
+        .select("declared", F.col("text").cast("binary").alias("text"))
+        .mapInArrow(count, "declared string, slot long, n long")
+        .groupBy("declared", "slot")
         .agg(F.sum("n").alias("n"))
-        .toArrow()
     )
-    counts = np.full((_SLOTS, len(languages)), 0.5)
-    counts[rows.column("slot").to_numpy(), rows.column("language").to_numpy()] += rows.column("n").to_numpy()
-    return np.log(counts / counts.sum(0)).astype(np.float32)
+
+
+def _character_model(counts: DataFrame) -> tuple[list[str], np.ndarray]:
+    """The languages with enough text, and the log-probability of each triple slot (rows) in each (columns).
+
+    Where a language has little text, its probabilities are drawn towards those
+    of all languages together, so a small model is no likelier for odd texts.
+    """
+    enough = counts.groupBy("declared").agg(F.sum("n").alias("total")).where(F.col("total") >= _LEAST_TRIPLES)
+    rows = counts.join(enough.select("declared"), "declared", "left_semi").toArrow()
+    codes = rows.column("declared").to_pylist()
+    languages = sorted(set(codes))
+    place = {code: i for i, code in enumerate(languages)}
+    found = np.zeros((_SLOTS, len(languages)))
+    found[rows.column("slot").to_numpy(), [place[code] for code in codes]] = rows.column("n").to_numpy()
+    overall = found.sum(1, keepdims=True) + 0.5
+    found += _PSEUDO_TRIPLES * overall / overall.sum()
+    return languages, np.log(found / found.sum(0)).astype(np.float32)
 
 
 def _text_evidence(spark: SparkSession, text: Column, model: np.ndarray) -> Column:
@@ -127,28 +153,28 @@ def identify(
 ) -> DataFrame:
     """Add a struct ``language_id`` of language, confidence and kept to ``docs``.
 
-    ``language`` is the likeliest one of those that at least 0.1 % of all
-    declarations name, and ``confidence`` its posterior probability.  ``kept`` is
-    false where it is below ``least`` or the text has no letters; such a text,
-    NULL included, has no language.  If nothing is declared anywhere, texts with
-    letters are kept without a language.
+    ``language`` is the likeliest one of those with enough declared text to learn
+    from, and ``confidence`` its posterior probability.  A text that is declared
+    to be in another language keeps that one, with the confidence that
+    declarations deserve in general.  ``kept`` is false where the confidence is
+    below ``least`` or the text has no letters; such a text, NULL included, has
+    no language.  If no language has enough text, undeclared texts with letters
+    are kept without a language.
     """
     staged = StagedTables(spark, "language")
     row = docs.select(
         F.struct("*").alias("row"), text.alias("text"), declared_code(declared).alias("declared"),
         address_host(address).alias("host"),
     )
-    shares = row.where("declared is not null").groupBy("declared").count()
-    total = F.sum("count").over(_everything())
-    known = shares.withColumn("share", F.col("count") / total).where(F.col("share") >= _LEAST_SHARE)
-    languages = sorted(r.declared for r in known.collect())  # at most a thousand
+    languages, model = _character_model(staged.put(_triple_counts(row), "triples"))
     if not languages:
         letters = F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False))
+        told = letters & F.col("declared").isNotNull()
         return row.select("row.*", F.struct(
-            F.lit(None).cast("string").alias("language"), F.lit(None).cast("double").alias("confidence"),
-            letters.alias("kept"),
+            F.when(told, F.col("declared")).alias("language"),
+            F.when(told, F.lit(_DECLARED_RIGHT)).alias("confidence"),
+            (letters & (~told | F.lit(_DECLARED_RIGHT >= least))).alias("kept"),
         ).alias("language_id"))
-    model = _character_model(row, languages)
     row = row.withColumn("likelihoods", _text_evidence(spark, F.col("text"), model))
     hosts = staged.put(_host_priors(row, len(languages)), "hosts")
     names = F.array(*map(F.lit, languages))
@@ -162,20 +188,17 @@ def identify(
     weighed = row.join(hosts, "host", "left").withColumn("scores", F.transform("likelihoods", weigh))
     best = F.array_max("scores")
     mass = F.aggregate("scores", F.lit(0.0), lambda s, x: s + F.exp(x - best))
-    confidence = F.round(1 / mass, 6)
+    # A declared language without a model can't be compared with the others.
+    only_declared = F.col("likelihoods").isNotNull() & ~F.array_contains(names, F.col("declared"))
+    confidence = F.when(only_declared, F.lit(_DECLARED_RIGHT)).otherwise(F.round(1 / mass, 6))
+    likeliest = F.get(names, (F.array_position("scores", best) - 1).cast("int"))
     return weighed.select("row.*", F.struct(
-        F.get(names, (F.array_position("scores", best) - 1).cast("int")).alias("language"),
+        F.when(only_declared, F.col("declared")).otherwise(likeliest).alias("language"),
         confidence.alias("confidence"),
         F.coalesce(confidence >= least, F.lit(False)).alias("kept"),
     ).alias("language_id"))
 
 
-def _everything():
-    from pyspark.sql import Window
-
-    return Window.partitionBy().rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-
-
 def _host_priors(row: DataFrame, n: int) -> DataFrame:
     """(host, prior): each host's smoothed mix of languages, judged by text alone."""
     best = F.array_position("likelihoods", F.array_max("likelihoods"))
