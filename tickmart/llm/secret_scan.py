@@ -33,8 +33,13 @@ _CANDIDATE = re.compile(r"[A-Za-z0-9+/_=-]{20,}")
 _UUID = re.compile(r"[0-9a-fA-F]{8}(?:-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}")
 _DIGEST = re.compile(r"(?:[0-9a-fA-F]{32}|[0-9a-fA-F]{40}|[0-9a-fA-F]{56}|[0-9a-fA-F]{64}|[0-9a-fA-F]{128})")
 _DIGEST_LABEL = re.compile(r"(?:md5|sha-?\d*|digest|checksum|etag|commit|integrity)\W{0,3}$", re.IGNORECASE)
-# Words, possibly capitalised, and numbers, joined by the usual separators.
-_IDENTIFIER = re.compile(r"(?:[A-Z]?[a-z]{3,}|[A-Z]{3,}|\d+|[/_=+-])+")
+# Words, possibly capitalised, and numbers, joined by the usual separators.  Runs are
+# taken whole (``++``), as trying all ways to split a long one would never end.
+_IDENTIFIER = re.compile(r"(?:[A-Z]?[a-z]{3,}+|[A-Z]{3,}+|\d++|[/_=+-])+")
+# Names without digits, such as IS_IN_A_LIST, may also have shorter words between separators.
+_NAME = re.compile(
+    r"(?:[A-Z]?[a-z]{3,}+|[A-Z]{3,}+|(?<![A-Za-z])(?:[A-Z]?[a-z]{1,2}|[A-Z]{1,2})(?![A-Za-z])|[/_=+-])+"
+)
 
 
 class SecretFinder:
@@ -51,9 +56,9 @@ class SecretFinder:
         self._ratio = characters_per_token
 
     def _random(self, text: str, start: int, found: str) -> bool:
-        if not (re.search("[0-9]", found) and re.search("[A-Za-z]", found)):
+        if not re.search("[A-Za-z]", found):
             return False
-        if _UUID.fullmatch(found) or _IDENTIFIER.fullmatch(found):
+        if _UUID.fullmatch(found) or _IDENTIFIER.fullmatch(found) or _NAME.fullmatch(found):
             return False
         if _DIGEST.fullmatch(found) and _DIGEST_LABEL.search(text[max(0, start - 16) : start]):
             return False
