@@ -32,10 +32,26 @@ def delete_repeated_passages(spark: SparkSession, docs: DataFrame, tables_dir: s
 
 
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Keep one document of each group of near-duplicates."""
+    """Keep one document of each group of near-duplicates, and one row of each document.
+
+    Rows without a ``doc_id`` are compared like all others and count as the last
+    ones, numbered by a hash of their text.
+    """
     jobs.prepare_session(spark)
-    gone = near_dedup.group_near_duplicates(spark, docs).where("not kept").select("doc_id")
-    return docs.join(gone, "doc_id", "left_anti").select(*docs.columns)
+    staged = StagedTables(spark, "similar")
+    number = F.shiftrightunsigned(F.xxhash64("text"), 2) + F.lit(1 << 62)
+    numbered = docs.withColumn("_id", F.coalesce("doc_id", number))
+    found = near_dedup.group_near_duplicates(spark, numbered.select(F.col("_id").alias("doc_id"), "text"))
+    rows = found.groupBy(F.col("doc_id").alias("_id")).agg(F.bool_and("kept").alias("kept"), F.count("*").alias("n"))
+    odd = staged.put(rows.where("not kept or n > 1"), "odd")
+    single = numbered.join(odd, "_id", "left_anti").select(*docs.columns)
+    repeated = odd.where("kept").select("_id")
+    if repeated.isEmpty():
+        return single
+    # Only rows that share an id are compared by text.
+    return single.union(
+        numbered.join(repeated, "_id", "left_semi").dropDuplicates(["_id", "text"]).select(*docs.columns)
+    )
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
