@@ -14,12 +14,15 @@ from pyspark.sql import functions as F
 
 from tickmart.llm import (
     byte_bpe,
+    exact_dedup,
     fingerprint,
     language,
     line_dedup,
     near_dedup,
     packing,
     quality,
+    ranked_search,
+    repetition,
     secret_scan,
     url_filter,
     vector_search,
@@ -144,3 +147,35 @@ def pack_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Where every piece of every document goes in sequences of 2048 tokens."""
     docs = _table(spark, tables_dir, "documents")
     return packing.pack_documents(spark, docs, tokenizer_file("word_bpe_49k.json"))
+
+
+def summarise_runs(spark: SparkSession, docs: DataFrame) -> DataFrame:
+    """Per document of ``docs`` (doc_id, text): how many stretches repeat the same
+    few words, the longest of them, and digests of all of them and of the text
+    that is left when each is cut down to one period."""
+    prepare_session(spark)
+    found = docs.select("doc_id", repetition.collapse_runs(F.col("text")).alias("found")).select("doc_id", "found.*")
+    by_length = F.transform("runs", lambda r: F.struct(r.length, -r.start, -r.period, r.start.alias("start"), r.period.alias("period")))
+    lines = F.transform("runs", lambda r: F.concat(F.concat_ws(",", r.start, r.length, r.period), F.lit("\n")))
+    longest = found.withColumn("longest", F.array_max(by_length))
+    return longest.select(
+        "doc_id",
+        F.size("runs").cast("long").alias("n_runs"),
+        "longest.start",
+        "longest.length",
+        "longest.period",
+        F.floor(1000 * F.col("longest.length") / F.col("longest.period")).alias("exponent_milli"),
+        F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"),
+        F.sha2("collapsed", 256).alias("collapsed_sha256"),
+    )
+
+
+def rank_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten documents that match each benchmark item best."""
+    docs = _table(spark, tables_dir, "documents")
+    return ranked_search.search(spark, docs, read_table(spark, tables_dir, "benchmark"))
+
+
+def group_equal_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The group of equal texts that every document belongs to, and which one stays."""
+    return exact_dedup.group_equal_texts(spark, read_table(spark, tables_dir, "documents"))
