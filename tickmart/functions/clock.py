@@ -101,15 +101,15 @@ def utc_text(ts) -> Column:
     return F.concat(_date_from_seconds(secs), F.lit(" "), _clock_from_seconds(secs))
 
 
-def interval_label(ts, minutes: int) -> Column:
+def interval_label(ts, minutes: int | Column) -> Column:
     """``(t - N) as yyyy-MM-dd HH:mm:ss - (t + N) as HH:mm:ss``, both in UTC.
 
     The end carries no date, so a label that crosses midnight wraps, exactly
     as the published marts have always shown it.
     """
     secs = F.unix_seconds(_col(ts))
-    lo = secs - F.lit(minutes * 60)
-    hi = secs + F.lit(minutes * 60)
+    width = F.lit(minutes) * F.lit(60)
+    lo, hi = secs - width, secs + width
     return F.when(
         secs.isNotNull(),
         F.concat(_date_from_seconds(lo), F.lit(" "), _clock_from_seconds(lo), F.lit(" - "), _clock_from_seconds(hi)),

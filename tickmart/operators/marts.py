@@ -9,11 +9,14 @@ The summary is one hash aggregation.  Each "value at the extreme" is a
 ``min_by``/``max_by`` over an exact packed ordering key, so map tasks combine
 partial results before the shuffle and a hot symbol never lands whole in one
 task's sort.
+
+The same keys make summaries mergeable: ``partial_marts`` keeps them beside the
+values, so the summaries of several batches of bars add up to the summary of all.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickmart.functions import scalars as K
@@ -41,9 +44,10 @@ def _aggregates() -> list:
     ]
 
 
-def _finish(agg: DataFrame, date_col, interval_minutes: int) -> DataFrame:
+def _finish(agg: DataFrame, date_col, interval_minutes: int | Column, *keep: str) -> DataFrame:
     n = interval_minutes
     return agg.select(
+        *keep,
         "symbol",
         F.col("total_volume").cast("long").alias("total_volume"),
         F.col("opening_rate").cast("decimal(9,4)").alias("opening_rate"),
@@ -53,7 +57,7 @@ def _finish(agg: DataFrame, date_col, interval_minutes: int) -> DataFrame:
         interval_label("_max_volume_ts", n).alias("max_volume_time_interval"),
         interval_label("_max_close_ts", n).alias("max_close_time_interval"),
         interval_label("_min_close_ts", n).alias("min_close_time_interval"),
-    ).select(*MART_COLUMNS)
+    ).select(*keep, *MART_COLUMNS)
 
 
 def symbol_mart(bars: DataFrame, interval_minutes: int = DEFAULT_INTERVAL_MINUTES) -> DataFrame:
@@ -66,12 +70,66 @@ def symbol_mart(bars: DataFrame, interval_minutes: int = DEFAULT_INTERVAL_MINUTE
     return _finish(agg, utc_date_text("_last_ts"), interval_minutes)
 
 
-def daily_mart(bars: DataFrame, interval_minutes: int = DEFAULT_INTERVAL_MINUTES) -> DataFrame:
-    """One row per symbol and UTC calendar day; ``date`` is that day."""
+def daily_mart(bars: DataFrame, interval_minutes: int | DataFrame = DEFAULT_INTERVAL_MINUTES) -> DataFrame:
+    """One row per symbol and UTC calendar day; ``date`` is that day.
+
+    Where days differ in their bar interval, ``interval_minutes`` is a table of
+    date and interval_minutes; days that it lacks have the default.
+    """
     agg = bars.groupBy("symbol", epoch_day("timestamp").alias("_day")).agg(*_aggregates())
+    if isinstance(interval_minutes, DataFrame):
+        by_day = interval_minutes.select(F.unix_date("date").alias("_day"), F.col("interval_minutes").alias("_minutes"))
+        agg = agg.join(by_day, "_day", "left")
+        interval_minutes = F.coalesce("_minutes", F.lit(DEFAULT_INTERVAL_MINUTES))
     return _finish(agg, date_text(F.date_from_unix_date("_day")), interval_minutes)
 
 
+# Each value of a partial summary, with the key that orders it against those of
+# other batches, and whether the smallest or the largest key wins.
+_RANKED = {
+    "opening_rate": ("_open_key", F.min_by),
+    "closing_rate": ("_close_key", F.max_by),
+    "_max_volume_ts": ("_max_volume_key", F.max_by),
+    "_max_close_ts": ("_max_close_key", F.max_by),
+    "_min_close_ts": ("_min_close_key", F.min_by),
+}
+
+
+def partial_marts(bars: DataFrame, *keys: str | Column) -> DataFrame:
+    """Summaries of the bars of each symbol and ``keys`` that :func:`merged` can add up."""
+    ts, up, down = F.col("timestamp"), K.ts_ascending("timestamp"), K.ts_descending("timestamp")
+    return bars.groupBy("symbol", *keys).agg(
+        *_aggregates(),
+        F.min(K.time_then_price(up, "open", K.PRICE_NULL_LOSES_MIN)).alias("_open_key"),
+        F.max(K.time_then_price(up, "close", K.PRICE_NULL_LOSES_MAX)).alias("_close_key"),
+        F.max(K.measure_then_time(K.long_rank("volume"), down)).alias("_max_volume_key"),
+        F.max(K.measure_then_time(K.price_rank("close"), down)).alias("_max_close_key"),
+        F.min(K.measure_then_time(K.price_rank("close"), up)).alias("_min_close_key"),
+    )
+
+
+def merged(*names: str) -> dict[str, Column]:
+    """Aggregates that merge the named columns of partial summaries (all of them by default)."""
+    found = {"total_volume": F.sum("total_volume"), "_last_ts": F.max("_last_ts")}
+    found |= {name: pick(name, key) for name, (key, pick) in _RANKED.items()}
+    return {name: found[name] for name in names or found}
+
+
+def running_symbol_marts(partials: DataFrame, run: str, interval_minutes: int = DEFAULT_INTERVAL_MINUTES) -> DataFrame:
+    """The symbol mart after each ``run`` that brought bars, and ``next_run``, the symbol's next one.
+
+    ``partials`` holds what each run brought, by symbol and ``run``, so history
+    is merged forwards once instead of being summarised again for every run.
+    """
+    in_order = Window.partitionBy("symbol").orderBy(run)
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    running = partials.select(
+        "symbol", run, F.lead(run).over(in_order).alias("next_run"),
+        *[column.over(so_far).alias(name) for name, column in merged().items()],
+    )
+    return _finish(running, utc_date_text("_last_ts"), interval_minutes, run, "next_run")
+
+
 def total_volume(bars: DataFrame) -> DataFrame:
     """64-bit sum of non-NULL volume per symbol (NULL if none)."""
     return bars.groupBy("symbol").agg(F.sum("volume").cast("long").alias("total_volume"))

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 # Keys the jobs know, and the defaults laid under the stored settings.
@@ -65,6 +65,31 @@ def apply_changes(base: DataFrame, changes: DataFrame, until: dt.datetime | None
     )
 
 
+def in_force(base: DataFrame, changes: DataFrame, moments: DataFrame, keys: list[str]) -> DataFrame:
+    """(moment, key, value): what each of ``keys`` was set to at each of ``moments``, NULL if absent.
+
+    The stored settings, the edits and the moments are put on one time line for
+    each key, on which every moment takes the last value before it, edits of the
+    same instant included.
+    """
+    no_time, no_id = F.lit(None).cast("timestamp"), F.lit(None).cast("long")
+    stored = single_valued(base.where(F.col("key").isin(keys))).select(
+        "key", no_time.alias("at"), F.lit(False).alias("asked"), no_id.alias("change_id"), F.struct("value").alias("edit")
+    )
+    edits = changes.where(F.col("key").isin(keys)).select(
+        "key", F.col("changed_at").alias("at"), F.lit(False).alias("asked"), "change_id", F.struct("value").alias("edit")
+    )
+    asked = moments.select(
+        F.explode(F.array(*map(F.lit, keys))).alias("key"), F.col("moment").alias("at"), F.lit(True).alias("asked"),
+        no_id.alias("change_id"), F.lit(None).cast("struct<value:string>").alias("edit"),
+    )
+    before = Window.partitionBy("key").orderBy("at", "asked", "change_id")
+    latest = F.last("edit", ignorenulls=True).over(before.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    return stored.union(edits).union(asked).withColumn("edit", latest).where("asked").select(
+        F.col("at").alias("moment"), "key", "edit.value"
+    )
+
+
 def upsert(settings: DataFrame, updates: DataFrame) -> DataFrame:
     """Set the keys in ``updates`` to their new values, adding new keys and
     leaving every other key alone (an update by key, never of all rows)."""
@@ -95,13 +120,16 @@ def lookup(spark: SparkSession, settings: DataFrame, keys: list[str] = MART_REQU
     )
 
 
+def symbol_list(value: str | Column) -> Column:
+    """The symbols in a comma-separated list: trimmed of spaces, empty items dropped, each once."""
+    return F.array_distinct(F.filter(F.transform(F.split(value, ",", -1), lambda item: F.trim(item)), lambda item: item != ""))
+
+
 def symbol_universe(settings: DataFrame) -> DataFrame:
     """The configured symbols: the ``symbols`` value split on commas, items
     trimmed of spaces, empty items dropped, each symbol once (case kept)."""
-    items = single_valued(settings.where(F.col("key") == "symbols")).select(
-        F.explode(F.split("value", ",", -1)).alias("_item")
-    )
-    return items.select(F.trim("_item").alias("symbol")).where(F.col("symbol") != "").distinct()
+    stored = single_valued(settings.where(F.col("key") == "symbols"))
+    return stored.select(F.explode(symbol_list("value")).alias("symbol"))
 
 
 def restrict_to_universe(bars: DataFrame, universe: DataFrame) -> DataFrame:

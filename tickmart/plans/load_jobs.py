@@ -49,6 +49,7 @@ class DailyStore:
     def __init__(self, root: str):
         self.root = root.rstrip("/")
         self.bronze = f"{self.root}/bronze/intraday"
+        self.monthly = f"{self.root}/bronze/monthly"
         self.silver = f"{self.root}/silver/bars"
         self.ledger = f"{self.root}/silver/landed_files"
         self.mart = f"{self.root}/gold/daily_mart"
@@ -56,15 +57,17 @@ class DailyStore:
         self.state = f"{self.root}/state/last_loaded_day"
 
 
-def land_and_refresh(spark: SparkSession, bars: DataFrame, store: DailyStore, interval_minutes: int) -> list:
+def land_and_refresh(
+    spark: SparkSession, bars: DataFrame, store: DailyStore, interval_minutes: int | DataFrame
+) -> list:
     """Land bars (files already landed are skipped), add this batch's files
     that silver does not hold yet, and recompute and republish the daily mart
     of the touched dates.
 
     Only files of the batch's landing days are read back and only the touched
     dates of silver are opened, so a run costs what its batch costs, not what
-    the whole history costs; file names are only ever joined, never gathered.  Re-running with the same bars lands
-    nothing and changes nothing.  After a failure at any step the run can be
+    the whole history costs; file names are only ever joined, never gathered.
+    Re-running with the same bars lands nothing and changes nothing.  After a failure at any step the run can be
     repeated: the ledger records files only once the mart holds their bars, and
     bars that reach silver twice are removed by the exact dedup in the mart.
     Returns the touched dates.
@@ -77,7 +80,7 @@ def land_and_refresh(spark: SparkSession, bars: DataFrame, store: DailyStore, in
 
 
 def _land_and_refresh(
-    spark: SparkSession, bars: DataFrame, store: DailyStore, interval_minutes: int, staged: StagedTables
+    spark: SparkSession, bars: DataFrame, store: DailyStore, interval_minutes: int | DataFrame, staged: StagedTables
 ) -> list:
     if path_exists(spark, store.ledger):
         done = spark.read.schema("file_name string").parquet(store.ledger)
@@ -113,6 +116,11 @@ def intraday_ok(responses: DataFrame) -> DataFrame:
     return feed.successful(responses).where(F.col("function") == feed.INTRADAY)
 
 
+def intraday_answers(responses: DataFrame) -> DataFrame:
+    """Intraday responses with a success status, whether they have a body or not."""
+    return responses.where((F.col("status") == feed.OK) & (F.col("function") == feed.INTRADAY))
+
+
 def run_incremental(spark: SparkSession, responses: DataFrame, store: DailyStore, interval_minutes: int) -> list:
     """Daily runs for the request days in ``responses``: keep each response's
     previous-day bars, land them and refresh the touched dates."""
@@ -186,9 +194,10 @@ def catch_up_bars(responses: DataFrame, state: DataFrame | None) -> DataFrame:
     Per symbol, responses in request order: a response on day A contributes
     its bars dated strictly between P and A, where P is the day before the
     previous response's day, the remembered last loaded day for the first
-    response of a batch, or A minus two days for a symbol never loaded.
+    response of a batch, or A minus two days for a symbol never loaded.  A
+    response without a body contributes nothing but counts as loaded.
     """
-    ok = intraday_ok(responses).withColumn("_a", utc_date("requested_at"))
+    ok = intraday_answers(responses).withColumn("_a", utc_date("requested_at"))
     w = Window.partitionBy("symbol").orderBy("requested_at", "request_id")
     with_prev = ok.withColumn("_prev", F.date_sub(F.lag("_a").over(w), 1))
     if state is not None:
@@ -206,7 +215,7 @@ def catch_up_bars(responses: DataFrame, state: DataFrame | None) -> DataFrame:
 
 def next_state(responses: DataFrame, state: DataFrame | None) -> DataFrame:
     """Last loaded day per symbol after a batch: the day before its latest request."""
-    latest = intraday_ok(responses).groupBy("symbol").agg(
+    latest = intraday_answers(responses).groupBy("symbol").agg(
         F.date_sub(utc_date(F.max("requested_at")), 1).alias("last_loaded_day")
     )
     if state is None:
@@ -267,7 +276,8 @@ CATCH_UP_LOAD_SQL = mart_sql(
     + """,
 resp AS (SELECT request_id, CAST(timezone('UTC', requested_at) AS DATE) AS a,
   coalesce(lag(CAST(timezone('UTC', requested_at) AS DATE)) OVER (PARTITION BY symbol ORDER BY requested_at, request_id) - 1,
-           CAST(timezone('UTC', requested_at) AS DATE) - 2) AS pd FROM r),
+           CAST(timezone('UTC', requested_at) AS DATE) - 2) AS pd
+  FROM feed_responses WHERE status = 200 AND function = 'INTRADAY'),
 bars AS (SELECT DISTINCT "timestamp", open, high, low, close, volume, symbol FROM bb JOIN resp USING (request_id)
          WHERE CAST(timezone('UTC', "timestamp") AS DATE) > pd AND CAST(timezone('UTC', "timestamp") AS DATE) < a)""",
     daily=True,

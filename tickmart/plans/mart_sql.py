@@ -8,23 +8,28 @@ decimals as doubles; the rounding is half up, as in the jobs.
 from __future__ import annotations
 
 
-def _label(ts: str, minutes: int = 15) -> str:
+def _label(ts: str, minutes: int | str = 15) -> str:
     t = f"timezone('UTC', {ts})"
     return (
-        f"strftime({t} - INTERVAL {minutes} MINUTE, '%Y-%m-%d %H:%M:%S') || ' - ' || "
-        f"strftime({t} + INTERVAL {minutes} MINUTE, '%H:%M:%S')"
+        f"strftime({t} - to_minutes({minutes}), '%Y-%m-%d %H:%M:%S') || ' - ' || "
+        f"strftime({t} + to_minutes({minutes}), '%H:%M:%S')"
     )
 
 
-def mart_sql(bars_cte: str, daily: bool, minutes: int = 15) -> str:
-    """SQL of the mart over the CTE ``bars`` defined by ``bars_cte``."""
+def mart_sql(bars_cte: str, daily: bool, minutes: int | str = 15, key: str = "") -> str:
+    """SQL of the mart over the CTE ``bars`` defined by ``bars_cte``.
+
+    With ``key``, another column of ``bars``, there is a mart for each of its
+    values; it comes first in the result, and ``minutes`` may name it.
+    """
+    key = f"{key}, " if key else ""
     day = "CAST(timezone('UTC', \"timestamp\") AS DATE)"
-    group = f"symbol, {day}" if daily else "symbol"
+    group = key + (f"symbol, {day}" if daily else "symbol")
     date = f"CAST({day} AS VARCHAR)" if daily else "strftime(timezone('UTC', max(\"timestamp\")), '%Y-%m-%d')"
     return f"""
 WITH {bars_cte},
 g AS (
-  SELECT symbol,
+  SELECT {key}symbol,
     CAST(sum(volume) AS BIGINT) AS total_volume,
     first(open ORDER BY "timestamp", open NULLS LAST) AS opening_rate,
     first(close ORDER BY "timestamp" DESC, close DESC NULLS LAST) AS closing_rate,
@@ -34,7 +39,7 @@ g AS (
     first("timestamp" ORDER BY close, "timestamp") FILTER (WHERE close IS NOT NULL) AS tc_lo
   FROM bars GROUP BY {group}
 )
-SELECT symbol, total_volume, opening_rate, closing_rate,
+SELECT {key}symbol, total_volume, opening_rate, closing_rate,
   CAST(((CAST(closing_rate * 10000 AS BIGINT) * 20000 + CAST(opening_rate * 10000 AS BIGINT))
         // nullif(2 * CAST(opening_rate * 10000 AS BIGINT), 0) - 10000) / 100.0 AS DECIMAL(17,2)) AS percent_diff,
   date,
