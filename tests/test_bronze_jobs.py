@@ -3,6 +3,9 @@ import pytest
 from tests.compare import assert_same
 from tests.conftest import tables
 from tickmart.plans import bronze_jobs as J
+from tickmart.session import run_folder
+from tickmart.sinks.stage import StagedTables
+from tickmart.sources.bronze import read_bronze_lines
 
 CASES = [
     (J.bronze_line_scan, J.BRONZE_LINE_SCAN_SQL),
@@ -22,3 +25,32 @@ CASES = [
 def test_matches_reference_sql(spark, scale, job, sql):
     d = tables(scale)
     assert_same(job(spark, d), sql, d)
+
+
+def test_a_large_file_is_read_by_several_tasks_with_its_line_numbers(spark, tmp_path):
+    contents = {"1_big.csv": [f"{i}," + "x" * (i % 97) for i in range(4000)], "2_small.csv": ["h", "", "a\r"], "3_one.csv": ["h"]}
+    for name, lines in contents.items():
+        (tmp_path / f"file_name={name}").mkdir()
+        (tmp_path / f"file_name={name}" / "part.txt").write_bytes("\n".join(lines).encode() + b"\n" * (name != "3_one.csv"))
+    setting, staged = "spark.sql.files.maxPartitionBytes", StagedTables(spark, "lines-test")
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "20000")
+    try:
+        found = read_bronze_lines(spark, str(tmp_path), staged).collect()
+    finally:
+        spark.conf.set(setting, before)
+    assert spark.read.parquet(next(iter(staged._paths))).select("split").distinct().count() > 5
+    expected = [(name, i, line) for name, lines in contents.items() for i, line in enumerate(lines)]
+    assert sorted(map(tuple, found)) == sorted(expected)
+
+
+def test_rejected_lines_and_counts_are_stored(spark):
+    path = run_folder(spark, "ingest_test")
+    lines = ["header", "2024-01-02 10:00:00,1,1,1,1,5,AAA", "", "2024-01-02,1,1,1,1,many,AAA", "too,short"]
+    table = spark.createDataFrame([("1_AAA.csv", i, line) for i, line in enumerate(lines)], "file_name string, line_no int, line string")
+    J.ingest_lines(spark, table, path)
+    assert [(r.symbol, r.volume) for r in J.accepted(spark, path).collect()] == [("AAA", 5)]
+    assert sorted(map(tuple, J.rejects(spark, path).collect())) == [
+        ("1_AAA.csv", 3, lines[3], "bad_value"), ("1_AAA.csv", 4, lines[4], "field_count"),
+    ]
+    assert sorted(map(tuple, spark.read.parquet(f"{path}/counts").collect())) == [("accepted", 1), ("rejected", 2)]

@@ -2,7 +2,9 @@ import pytest
 
 from tests.compare import assert_same
 from tests.conftest import tables
+from tickmart.operators import quality as Q
 from tickmart.plans import quality_jobs as J
+from tickmart.sources.tables import read_table
 
 CASES = [
     (J.bar_gaps, J.BAR_GAPS_SQL),
@@ -18,3 +20,11 @@ CASES = [
 def test_matches_reference_sql(spark, scale, job, sql):
     d = tables(scale)
     assert_same(job(spark, d), sql, d)
+
+
+def test_clean_bars_are_those_without_a_reason(spark):
+    checked = Q.sanity_reasons(read_table(spark, tables("odd"), "price_bars"))
+    clean, total = Q.clean(checked), read_table(spark, tables("odd"), "price_bars").count()
+    assert 0 < clean.count() < total
+    assert Q.violations(Q.sanity_reasons(clean)).count() == 0
+    assert clean.count() + checked.where("size(reasons) > 0").count() == total

@@ -2,31 +2,27 @@
 
 from __future__ import annotations
 
-import logging
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickmart.operators import lines as L
 from tickmart.session import run_folder
 from tickmart.sinks.bronze import land_lines
+from tickmart.sinks.stage import StagedTables
 from tickmart.sinks.text import read_totals_text, write_totals_text
 from tickmart.sources.bronze import read_bronze_lines
 from tickmart.sources.tables import read_table
 from tickmart.schema import BAR_COLUMNS
 
-log = logging.getLogger(__name__)
-
-
 def _lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "feed_lines")
 
 
-def landed_lines(spark: SparkSession, tables_dir: str, job: str) -> DataFrame:
+def landed_lines(spark: SparkSession, tables_dir: str, staged: StagedTables) -> DataFrame:
     """Land the bronze lines as files under a fresh folder and read them back as lines."""
-    root = f"{run_folder(spark, job)}/bronze"
+    root = f"{run_folder(spark, 'landed_lines')}/bronze"
     land_lines(spark, _lines(spark, tables_dir), root)
-    return read_bronze_lines(spark, root)
+    return read_bronze_lines(spark, root, staged)
 
 
 def bronze_line_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -50,33 +46,42 @@ def raw_volume_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     The bronze lines are landed as files, read back as text lines, classified
     and summed; the totals are written without a header and read back.
     """
-    totals = L.raw_volume_totals(landed_lines(spark, tables_dir, "raw_volume_totals"))
+    staged = StagedTables(spark, "raw-volume-totals")
     path = f"{run_folder(spark, 'raw_volume_totals')}/totals"
-    write_totals_text(totals, path)
+    write_totals_text(L.raw_volume_totals(landed_lines(spark, tables_dir, staged)), path)
+    staged.drop("lines")
     return read_totals_text(spark, path)
 
 
-def typed_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Typed bars from raw bronze files; rejected lines are written with reasons.
+def ingest_lines(spark: SparkSession, lines: DataFrame, path: str) -> None:
+    """Type raw lines and store them under ``path``, split by verdict.
 
-    Lines are typed once and stored in one table split by verdict: the
-    ``verdict=accepted`` part holds the bars, ``verdict=rejected`` the rejects
-    with file, line number, text and reason.  The counts are logged and the
-    accepted bars are returned.
+    ``lines/verdict=accepted`` holds the bars and ``lines/verdict=rejected`` the
+    rejects with file, line number, text and reason; ``counts`` says how many
+    lines of each there are.
     """
-    base = run_folder(spark, "typed_ingest")
-    typed = L.typed(landed_lines(spark, tables_dir, "typed_ingest"))
     verdict = F.when(F.col("reason").isNull(), F.lit("accepted")).otherwise(F.lit("rejected"))
-    typed.withColumn("verdict", verdict).write.partitionBy("verdict").parquet(f"{base}/typed")
-    stored = spark.read.parquet(f"{base}/typed")
-    counts = {r.verdict: r["count"] for r in stored.groupBy("verdict").count().collect()}
-    log.info("typed ingestion: %d lines accepted, %d rejected", counts.get("accepted", 0), counts.get("rejected", 0))
-    return L.accepted_bars(stored.where(F.col("verdict") == "accepted"))
+    L.typed(lines).withColumn("verdict", verdict).write.partitionBy("verdict").parquet(f"{path}/lines")
+    counts = spark.read.parquet(f"{path}/lines").groupBy("verdict").agg(F.count("*").alias("lines"))
+    counts.coalesce(1).write.parquet(f"{path}/counts")
+
 
+def accepted(spark: SparkSession, path: str) -> DataFrame:
+    """The bars stored by :func:`ingest_lines`."""
+    return L.accepted_bars(spark.read.parquet(f"{path}/lines").where(F.col("verdict") == "accepted"))
 
-def rejects(spark: SparkSession, typed_path: str) -> DataFrame:
-    """The rejected lines stored by :func:`typed_ingest` under ``typed_path``."""
-    return L.rejected_lines(spark.read.parquet(typed_path).where(F.col("verdict") == "rejected"))
+
+def rejects(spark: SparkSession, path: str) -> DataFrame:
+    """The rejected lines stored by :func:`ingest_lines`."""
+    return L.rejected_lines(spark.read.parquet(f"{path}/lines").where(F.col("verdict") == "rejected"))
+
+
+def typed_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Typed bars from raw bronze files; rejected lines and counts are stored beside them."""
+    path, staged = run_folder(spark, "typed_ingest"), StagedTables(spark, "typed-ingest")
+    ingest_lines(spark, landed_lines(spark, tables_dir, staged), path)
+    staged.drop("lines")
+    return accepted(spark, path)
 
 
 def reject_summary(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampType
 
 from tickmart.functions.clock import utc_date
 from tickmart.operators import dedup, marts
@@ -15,10 +15,13 @@ from tickmart.session import run_folder
 from tickmart.sinks.paths import path_exists
 from tickmart.sinks.stage import StagedTables
 from tickmart.sinks.tables import replace_date_partitions, touched_dates, write_partitioned_by_date
-from tickmart.sources.tables import read_table
+from tickmart.sources.tables import read_present_dates, read_table
 
 SILVER_COLUMNS = BAR_COLUMNS + ["date"]
 _VERSION = ["landed_at", "load_id"]
+MERGED_SCHEMA = StructType(
+    [*SILVER_SCHEMA.fields, StructField("landed_at", TimestampType()), StructField("load_id", LongType())]
+)
 
 
 def materialize(bars: DataFrame, loads: DataFrame, path: str) -> None:
@@ -108,15 +111,10 @@ def merge_loads(spark: SparkSession, bars: DataFrame, loads: DataFrame, silver_p
     incoming = staged.put(incoming, "batch")
     dates = touched_dates(incoming)
     if dates:
-        merged = incoming
-        if path_exists(spark, silver_path):
-            stored = spark.read.parquet(silver_path).where(F.col("date").isin(dates))
-            merged = _winners(stored.unionByName(incoming.drop("date"), allowMissingColumns=True).drop("date")).withColumn(
-                "date", utc_date("timestamp")
-            )
+        stored = read_present_dates(spark, silver_path, MERGED_SCHEMA, dates)
+        merged = _winners(stored.unionByName(incoming)).withColumn("date", utc_date("timestamp"))
         # The partitions being replaced are also being read: materialise first.
-        merged = staged.put(merged, "merged").sortWithinPartitions("timestamp", "symbol")
-        replace_date_partitions(merged, silver_path)
+        replace_date_partitions(staged.put(merged, "merged"), silver_path, order=["timestamp", "symbol"])
     batch_loads.select("load_id").write.mode("append").parquet(ledger_path)
     staged.drop("batch", "merged")
     return dates

@@ -28,10 +28,14 @@ def write_partitioned_by_date(
     )
 
 
-def replace_date_partitions(df: DataFrame, path: str) -> None:
-    """Overwrite only the ``date`` partitions present in ``df`` (dynamic overwrite)."""
+def replace_date_partitions(df: DataFrame, path: str, order: list[str] | None = None) -> None:
+    """Overwrite only the ``date`` partitions present in ``df`` (dynamic overwrite).
+
+    With ``order``, rows are sorted by these columns within each file.
+    """
+    dealt = df.hint("rebalance", "date")
     (
-        df.hint("rebalance", "date")
+        (dealt.sortWithinPartitions("date", *order) if order else dealt)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("date")

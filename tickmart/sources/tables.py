@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from tickmart.schema import TABLE_SCHEMAS
+from tickmart.sinks.paths import path_exists
 
 
 def table_path(tables_dir: str, name: str) -> str:
@@ -27,3 +28,9 @@ def read_dates(spark: SparkSession, path: str, schema: StructType, dates: list)
     Their folders are named directly, so the rest of the table is not even listed.
     """
     return spark.read.schema(schema).option("basePath", path).parquet(*(f"{path}/date={date}" for date in dates))
+
+
+def read_present_dates(spark: SparkSession, path: str, schema: StructType, dates: list) -> DataFrame:
+    """Like :func:`read_dates`, where the table may lack some of the dates or be missing."""
+    present = [date for date in dates if path_exists(spark, f"{path}/date={date}")]
+    return read_dates(spark, path, schema, present) if present else spark.createDataFrame([], schema)
