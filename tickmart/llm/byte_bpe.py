@@ -24,6 +24,8 @@ import regex
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
+from tickmart.llm.worker_memory import keep
+
 # Splits a text into the pieces that are encoded on their own.
 SPLIT_PATTERN = (
     r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -259,16 +261,8 @@ class TextEncoder:
         return b"".join(map(self._tokens.__getitem__, numbers))
 
 
-_encoders: dict[int, TextEncoder] = {}
-
-
 def _encoder(rank_file: bytes) -> TextEncoder:
-    """This worker process's encoder; building one takes a moment, so it is kept."""
-    key = hash(rank_file)
-    if key not in _encoders:
-        _encoders.clear()
-        _encoders[key] = TextEncoder(rank_file)
-    return _encoders[key]
+    return keep(("byte-bpe", hash(rank_file)), lambda: TextEncoder(rank_file))
 
 
 def encode(spark: SparkSession, text: Column, rank_file: bytes) -> Column:

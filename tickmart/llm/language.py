@@ -23,6 +23,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tickmart.llm.worker_memory import release
 from tickmart.llm.words import blocks
 from tickmart.sinks.stage import StagedTables
 
@@ -81,6 +82,7 @@ def _triple_counts(docs: DataFrame) -> DataFrame:
     """(declared, slot, n): how often each declared language has each triple slot."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        release()
         found: dict[str, np.ndarray] = {}
 
         def counted() -> Iterator[pa.RecordBatch]:
@@ -135,6 +137,7 @@ def _text_evidence(spark: SparkSession, text: Column, model: np.ndarray) -> Colu
 
     @F.arrow_udf("array<double>")
     def evidence(texts: pa.Array) -> pa.Array:
+        release()
         found = []
         for slots, ends in _triples(texts.to_pylist()):
             lengths = np.diff(ends, prepend=0)
@@ -153,6 +156,7 @@ def identify(
 ) -> DataFrame:
     """Add a struct ``language_id`` of language, confidence and kept to ``docs``.
 
+    A column of that name in ``docs`` is replaced.
     ``language`` is the likeliest one of those with enough declared text to learn
     from, and ``confidence`` its posterior probability.  A text that is declared
     to be in another language keeps that one, with the confidence that
@@ -166,11 +170,12 @@ def identify(
         F.struct("*").alias("row"), text.alias("text"), declared_code(declared).alias("declared"),
         address_host(address).alias("host"),
     )
+    others = [F.col(f"row.`{c}`") for c in docs.columns if c.lower() != "language_id"]
     languages, model = _character_model(staged.put(_triple_counts(row), "triples"))
     if not languages:
         letters = F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False))
         told = letters & F.col("declared").isNotNull()
-        return row.select("row.*", F.struct(
+        return row.select(*others, F.struct(
             F.when(told, F.col("declared")).alias("language"),
             F.when(told, F.lit(_DECLARED_RIGHT)).alias("confidence"),
             (letters & (~told | F.lit(_DECLARED_RIGHT >= least))).alias("kept"),
@@ -192,7 +197,7 @@ def identify(
     only_declared = F.col("likelihoods").isNotNull() & ~F.array_contains(names, F.col("declared"))
     confidence = F.when(only_declared, F.lit(_DECLARED_RIGHT)).otherwise(F.round(1 / mass, 6))
     likeliest = F.get(names, (F.array_position("scores", best) - 1).cast("int"))
-    return weighed.select("row.*", F.struct(
+    return weighed.select(*others, F.struct(
         F.when(only_declared, F.col("declared")).otherwise(likeliest).alias("language"),
         confidence.alias("confidence"),
         F.coalesce(confidence >= least, F.lit(False)).alias("kept"),

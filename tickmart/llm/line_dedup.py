@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
+from tickmart.llm.worker_memory import release
 from tickmart.sinks.stage import StagedTables
 
 _WINDOWS = "array<struct<hash:long,start:int,end:int>>"
@@ -80,6 +81,7 @@ def delete_repeated_passages(
 
     @F.arrow_udf(_WINDOWS)
     def windows(hashes: pa.Array, lengths: pa.Array) -> pa.Array:
+        release()
         rows = zip(hashes.to_pylist(), lengths.to_pylist())
         window = pa.struct([("hash", pa.int64()), ("start", pa.int32()), ("end", pa.int32())])
         found = ([dict(zip(("hash", "start", "end"), w)) for w in _windows(*row, least_characters)] for row in rows)

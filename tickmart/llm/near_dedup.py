@@ -26,6 +26,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tickmart.llm.worker_memory import release
 from tickmart.llm.words import mix, shingles, words_by_text
 from tickmart.sinks.stage import StagedTables
 
@@ -66,6 +67,7 @@ def sketches(docs: DataFrame) -> DataFrame:
     """Per document: set size, a 128-bit key of the set, MinHash keys and low bits."""
 
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        release()
         kinds = (*(pa.int64(),) * 4, *(pa.list_(pa.int64()),) * 2)
         names = [field.split()[0] for field in SKETCH.split(",")]
         for batch in batches:
@@ -82,6 +84,7 @@ def _shingle_sets(docs: DataFrame) -> DataFrame:
     """(rep, shingles): the sorted shingle hashes of each document."""
 
     def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        release()
         for batch in batches:
             for at in range(0, batch.num_rows, 1000):
                 rows = batch.slice(at, 1000)

@@ -26,6 +26,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tickmart.llm.worker_memory import keep
 from tickmart.sinks.stage import StagedTables
 
 PIECE_SCHEMA = "doc_id long, piece int, start long, length long, ids_crc32 long"
@@ -59,15 +60,8 @@ class _WordIds:
                 del self._words[word]
 
 
-_tokenizers: dict[int, _WordIds] = {}
-
-
 def _word_ids(tokenizer_json: str) -> _WordIds:
-    key = hash(tokenizer_json)
-    if key not in _tokenizers:
-        _tokenizers.clear()
-        _tokenizers[key] = _WordIds(tokenizer_json)
-    return _tokenizers[key]
+    return keep(("words", hash(tokenizer_json)), lambda: _WordIds(tokenizer_json))
 
 
 def token_pieces(

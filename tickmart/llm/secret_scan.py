@@ -18,6 +18,8 @@ import pyarrow as pa
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
+from tickmart.llm.worker_memory import keep
+
 SPANS = "array<struct<kind:string,start:int,end:int>>"
 BASE_KINDS = ("assign", "access", "hex")
 
@@ -79,14 +81,8 @@ class SecretFinder:
         return [(kinds[kind], start, end) for start, kind, end in sorted(found)]
 
 
-_finders: dict[tuple[int, float], SecretFinder] = {}
-
-
 def _finder(rank_file: bytes, ratio: float) -> SecretFinder:
-    key = (hash(rank_file), ratio)
-    if key not in _finders:
-        _finders[key] = SecretFinder(rank_file, ratio)
-    return _finders[key]
+    return keep(("secrets", hash(rank_file), ratio), lambda: SecretFinder(rank_file, ratio))
 
 
 def find_secrets(
