@@ -12,16 +12,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickmart.llm import byte_bpe, jobs, language, line_dedup, near_dedup, packing, secret_scan
-from tickmart.sinks.stage import StagedTables
+from tickmart.sinks.stage import StagedTables, staged_until_done
 from tickmart.sources.tables import read_table
 
 
+def _wrapped(docs: DataFrame) -> DataFrame:
+    """``docs`` with each row as one column, so that no further column can clash with one of its own."""
+    return docs.select(F.struct("*").alias("row"))
+
+
 def keep_known_languages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop documents without a clear language; ``lang`` becomes the one found."""
     jobs.prepare_session(spark)
-    found = language.identify(spark, docs, F.col("text"), F.col("lang"), F.col("source"))
-    kept = found.where("language_id.kept")
-    return kept.withColumn("lang", F.coalesce("language_id.language", "lang")).select(*docs.columns)
+    found = language.identify(spark, _wrapped(docs), F.col("row.text"), F.col("row.lang"), F.col("row.source"))
+    lang = F.coalesce("language_id.language", "row.lang").alias("lang")
+    return found.where("language_id.kept").select(*(lang if c == "lang" else F.col(f"row.`{c}`") for c in docs.columns))
 
 
 def delete_repeated_passages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -32,35 +37,32 @@ def delete_repeated_passages(spark: SparkSession, docs: DataFrame, tables_dir: s
 
 
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Keep one document of each group of near-duplicates, and one row of each document.
+    """Keep one row of each group of near-duplicates.
 
-    Rows without a ``doc_id`` are compared like all others and count as the last
-    ones, numbered by a hash of their text.
+    Documents are told apart by ``doc_id``, and the smallest one of a group stays.
+    Where that is missing or repeated, every row gets a number of its own, so
+    different texts that share an id are judged apart.
     """
     jobs.prepare_session(spark)
     staged = StagedTables(spark, "similar")
-    number = F.shiftrightunsigned(F.xxhash64("text"), 2) + F.lit(1 << 62)
-    numbered = docs.withColumn("_id", F.coalesce("doc_id", number))
-    found = near_dedup.group_near_duplicates(spark, numbered.select(F.col("_id").alias("doc_id"), "text"))
-    rows = found.groupBy(F.col("doc_id").alias("_id")).agg(F.bool_and("kept").alias("kept"), F.count("*").alias("n"))
-    odd = staged.put(rows.where("not kept or n > 1"), "odd")
-    single = numbered.join(odd, "_id", "left_anti").select(*docs.columns)
-    repeated = odd.where("kept").select("_id")
-    if repeated.isEmpty():
-        return single
-    # Only rows that share an id are compared by text.
-    return single.union(
-        numbered.join(repeated, "_id", "left_semi").dropDuplicates(["_id", "text"]).select(*docs.columns)
-    )
+    numbered = _wrapped(docs).withColumn("number", F.col("row.doc_id"))
+    if not docs.groupBy("doc_id").agg(F.count("*").alias("n")).where("n > 1 or doc_id is null").isEmpty():
+        in_order = _wrapped(docs).sort(F.col("row.doc_id").asc_nulls_last())
+        numbered = staged.put(in_order.withColumn("number", F.monotonically_increasing_id()), "numbered")
+    texts = numbered.select(F.col("number").alias("doc_id"), F.col("row.text").alias("text"))
+    found = near_dedup.group_near_duplicates(spark, texts)
+    dropped = staged.put(found.where("not kept").select(F.col("doc_id").alias("number")), "dropped")
+    return numbered.join(dropped, "number", "left_anti").select("row.*")
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Replace secrets within the texts."""
     jobs.prepare_session(spark)
     ranks = byte_bpe.read_ranks(jobs.tokenizer_file("byte_bpe_50k.tiktoken"))
-    found = docs.withColumn("_secrets", secret_scan.find_secrets(spark, F.col("text"), ranks))
-    masked = found.withColumn("text", secret_scan.mask(F.col("text"), F.col("_secrets")))
-    return masked.withColumn("n_chars", F.length("text").cast("long")).select(*docs.columns)
+    found = _wrapped(docs).withColumn("secrets", secret_scan.find_secrets(spark, F.col("row.text"), ranks))
+    masked = found.withColumn("text", secret_scan.mask(F.col("row.text"), F.col("secrets")))
+    own = {"text": F.col("text"), "n_chars": F.length("text").cast("long").alias("n_chars")}
+    return masked.select(*(own.get(c, F.col(f"row.`{c}`")) for c in docs.columns))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -81,8 +83,11 @@ STAGES = [
 def run(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Apply all stages to the ``documents`` table in ``tables_dir``."""
     docs = read_table(spark, tables_dir, "documents")
-    staged = StagedTables(spark, "corpus")
+    staged, last = StagedTables(spark, "corpus"), None
     for name, stage in STAGES:
-        docs = staged.put(stage(spark, docs, tables_dir), name.replace(" ", "-"))
-    staged.drop(*(name.replace(" ", "-") for name, _ in STAGES[:-1]))
+        with staged_until_done():
+            docs = staged.put(stage(spark, docs, tables_dir), name.replace(" ", "-"))
+        if last:
+            staged.drop(last)
+        last = name.replace(" ", "-")
     return docs

@@ -11,12 +11,35 @@ input twice, once to count it and once to save it.)
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tickmart.session import run_folder
 
 
+_opened: ContextVar[list[StagedTables] | None] = ContextVar("opened", default=None)
+
+
+@contextmanager
+def staged_until_done() -> Iterator[None]:
+    """Remove, at the end, all that is staged within.
+
+    Operators return results that are yet to be computed from what they staged,
+    so only who uses such a result up can tell when these tables may go.
+    """
+    opened: list[StagedTables] = []
+    token = _opened.set(opened)
+    try:
+        yield
+    finally:
+        _opened.reset(token)
+        for staged in opened:
+            staged.drop_all()
+
+
 class StagedTables:
     """The intermediate tables of one job run, each removed once it is used up.
 
@@ -27,6 +50,8 @@ class StagedTables:
         self._spark = spark
         self._folder = run_folder(spark, job)
         self._paths: dict[str, str] = {}
+        if (opened := _opened.get()) is not None:
+            opened.append(self)
 
     def put(self, df: DataFrame, label: str) -> DataFrame:
         """Write ``df`` as table ``label`` and return the stored copy.
@@ -49,3 +74,6 @@ class StagedTables:
                 target = jvm.org.apache.hadoop.fs.Path(path)
                 target.getFileSystem(conf).delete(target, True)
                 del self._paths[path]
+
+    def drop_all(self) -> None:
+        self.drop(*set(self._paths.values()))
