@@ -24,6 +24,7 @@ import regex
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
+from tickmart.llm.words import StretchHashes
 from tickmart.llm.worker_memory import keep
 
 # Splits a text into the pieces that are encoded on their own.
@@ -114,13 +115,14 @@ class Vocabulary:
         and have a merge that comes before those that use them up.  Of equal
         merges, the one further left comes first.
         """
-        if before == _START:
-            return self._edges_of(token) is not None
         key = before << 32 | token
         known = self.neighbours.get(key)
         if known is None:
             if len(self.neighbours) > 1_000_000:
                 self.neighbours.clear()
+            if before == _START:
+                self.neighbours[key] = self._edges_of(token) is not None
+                return self.neighbours[key]
             ahead, after = self._edges_of(before), self._edges_of(token)
             known = bool(ahead and after) and not any(
                 (rank := self.ranks.get(x + y, _NEVER)) < x_used
@@ -206,6 +208,102 @@ class PrefixTable:
         return found[::-1]
 
 
+class _HashTable:
+    """A fixed mapping of 64-bit hashes to numbers from 0 on, looked up for many hashes at once."""
+
+    def __init__(self, hashes: np.ndarray, values: np.ndarray):
+        self._shift = np.uint64(62 - len(hashes).bit_length())
+        self._keys = np.zeros((1 << 64 - int(self._shift)) + len(hashes), np.uint64)
+        self._values = np.full(len(self._keys), -1, np.int32)
+        slots = (hashes >> self._shift).astype(np.int64)
+        while len(slots):
+            free = np.flatnonzero(self._keys[slots] == 0)
+            placed = free[np.unique(slots[free], return_index=True)[1]]
+            self._keys[slots[placed]], self._values[slots[placed]] = hashes[placed], values[placed]
+            slots, hashes, values = (np.delete(a, placed) for a in (slots + 1, hashes, values))
+
+    def get(self, hashes: np.ndarray) -> np.ndarray:
+        """The number of each hash, -1 for those that aren't there."""
+        slots = (hashes >> self._shift).astype(np.int64)
+        found = np.full(len(hashes), -1, np.int32)
+        looking = np.arange(len(hashes))
+        while len(looking):
+            keys = self._keys[slots[looking]]
+            hit = keys == hashes[looking]
+            found[looking[hit]] = self._values[slots[looking[hit]]]
+            looking = looking[~hit & (keys != 0)]
+            slots[looking] += 1
+        return found
+
+
+class PrefixTables:
+    """The tables of many short byte strings, filled side by side: one prefix length after the other."""
+
+    longest = 32
+
+    def __init__(self, vocabulary: Vocabulary):
+        self._vocabulary = vocabulary
+        beginnings = list(vocabulary.beginnings)
+        lengths = np.fromiter(map(len, beginnings), np.int64, len(beginnings))
+        ends = np.cumsum(lengths)
+        hashes = StretchHashes(np.frombuffer(b"".join(beginnings), np.uint8)).of(ends - lengths, ends)
+        # Tokens by their rank; other beginnings of tokens come after all ranks.
+        self._no_token = max(vocabulary.tokens) + 1
+        tokens = np.fromiter((vocabulary.ranks.get(b, self._no_token) for b in beginnings), np.int32, len(beginnings))
+        self._table = _HashTable(hashes, tokens)
+        self._lengths = np.zeros(self._no_token, np.int64)
+        self._lengths[list(vocabulary.tokens)] = list(map(len, vocabulary.tokens.values()))
+
+    def _tokens_within(self, data: np.ndarray, left: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """(start, token) of every token that lies within one of the strings."""
+        hashes, at, starts, tokens = StretchHashes(data), np.arange(len(data)), [], []
+        for length in range(1, int(left.max()) + 1):
+            at = at[left[at] >= length]
+            found = self._table.get(hashes.of(at, at + length))
+            at, found = at[found >= 0], found[found >= 0]
+            is_token = found < self._no_token
+            starts.append(at[is_token])
+            tokens.append(found[is_token])
+        return np.concatenate(starts), np.concatenate(tokens)
+
+    def _may_follow(self, before: np.ndarray, tokens: np.ndarray) -> np.ndarray:
+        neighbours, may_follow = self._vocabulary.neighbours, self._vocabulary.may_follow
+        keys = (before << 32 | tokens).tolist()
+        known = list(map(neighbours.get, keys))
+        if None in known:
+            known = [may_follow(k >> 32, k & 0xFFFFFFFF) if v is None else v for k, v in zip(keys, known)]
+        return np.array(known, bool)
+
+    def encode(self, strings: list[bytes]) -> list[bytes]:
+        """The packed ids of each string, which has ``longest`` bytes at most and one at least."""
+        sizes = np.fromiter(map(len, strings), np.int64, len(strings))
+        own = np.repeat(np.arange(len(strings)), sizes)
+        data = np.frombuffer(b"".join(strings), np.uint8)
+        firsts = np.cumsum(sizes) - sizes
+        place = np.arange(len(data)) - firsts[own]
+        starts, tokens = self._tokens_within(data, sizes[own] - place)
+        ends = place[starts] + self._lengths[tokens]
+        in_order = np.argsort(ends.astype(np.uint8), kind="stable")
+        groups = np.split(in_order, np.cumsum(np.bincount(ends, minlength=self.longest + 1))[:-1])
+        last = np.full((len(strings), self.longest + 1), _START, np.int64)
+        for end, group in enumerate(groups):
+            start, token = starts[group], tokens[group].astype(np.int64)
+            valid = self._may_follow(last[own[start], place[start]], token)
+            last[own[start[valid]], end] = token[valid]
+        # Back from the ends, the last tokens spell the ids.
+        ids, at, going = np.zeros((len(strings), self.longest), "<u4"), sizes.copy(), np.arange(len(strings))
+        for column in range(self.longest - 1, -1, -1):
+            ids[going, column] = token = last[going, at[going]]
+            at[going] -= self._lengths[token]
+            sizes[going] = self.longest - column
+            going = going[at[going] > 0]
+            if not len(going):
+                break
+        packed = ids.tobytes()
+        row = 4 * self.longest
+        return [packed[end - 4 * n : end] for end, n in zip(range(row, row * len(strings) + 1, row), sizes.tolist())]
+
+
 class TextEncoder:
     """Encodes and decodes whole texts, keeping the ids of the words seen before."""
 
@@ -214,24 +312,31 @@ class TextEncoder:
     def __init__(self, rank_file: bytes):
         self.vocabulary = Vocabulary(rank_file)
         self._table = PrefixTable(self.vocabulary)
+        self._tables = PrefixTables(self.vocabulary)
         self._words: dict[str, bytes] = {}
         size = max(self.vocabulary.tokens) + 1
         self._tokens = [self.vocabulary.tokens.get(i, b"") for i in range(size)]
 
-    def _encode_piece(self, piece: bytes) -> bytes:
-        whole = self.vocabulary.ranks.get(piece)
-        if whole is not None:
-            return whole.to_bytes(4, "little")
-        self._table.become(piece)
-        return np.array(self._table.ids(), "<u4").tobytes()
+    def _encode_pieces(self, pieces: set[bytes]) -> dict[bytes, bytes]:
+        short, ids = [], {}
+        for piece in pieces:
+            whole = self.vocabulary.ranks.get(piece)
+            if whole is not None:
+                ids[piece] = whole.to_bytes(4, "little")
+            elif len(piece) <= PrefixTables.longest:
+                short.append(piece)
+            else:
+                self._table.become(piece)
+                ids[piece] = np.array(self._table.ids(), "<u4").tobytes()
+        for at in range(0, len(short), 20_000):
+            part = short[at : at + 20_000]
+            ids.update(zip(part, self._tables.encode(part)))
+        return ids
 
     def _encode_parts(self, parts: set[str]) -> dict[str, bytes]:
-        """Ids of texts that are split apart from each other.
-
-        Their pieces are taken in order, so each shares a long prefix with the one before.
-        """
+        """Ids of texts that are split apart from each other."""
         split = {part: [p.encode("utf-8", "replace") for p in _PATTERN.findall(part)] for part in parts}
-        ids = {piece: self._encode_piece(piece) for piece in sorted({p for ps in split.values() for p in ps})}
+        ids = self._encode_pieces({p for ps in split.values() for p in ps})
         return {part: b"".join(map(ids.__getitem__, pieces)) for part, pieces in split.items()}
 
     def encode(self, texts: list[str | None]) -> list[bytes]:

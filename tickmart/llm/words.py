@@ -31,15 +31,25 @@ def _powers(base: int, count: int) -> np.ndarray:
     return np.multiply.accumulate(factors)
 
 
+class StretchHashes:
+    """64-bit hashes of any stretches of some bytes; equal stretches have equal ones, wherever they lie."""
+
+    def __init__(self, data: np.ndarray):
+        self._sums = np.zeros(len(data) + 1, np.uint64)
+        np.cumsum(_BYTE_CODES[data] * _powers(_BASE, len(data)), out=self._sums[1:])
+        self._shifts = _powers(_INVERSE, len(data))
+
+    def of(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        return mix((self._sums[ends] - self._sums[starts]) * self._shifts[starts])
+
+
 def word_hashes(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     """The hashes of all words in order, and how many each text has."""
     joined = np.frombuffer(b"\n".join([*texts, b""]).lower(), np.uint8)
     space = _IS_SPACE[joined]
     edge = np.flatnonzero(np.diff(space, prepend=True))
     starts, ends = edge[::2], edge[1::2]
-    sums = np.zeros(len(joined) + 1, np.uint64)
-    np.cumsum(_BYTE_CODES[joined] * _powers(_BASE, len(joined)), out=sums[1:])
-    hashes = mix((sums[ends] - sums[starts]) * _powers(_INVERSE, len(joined))[starts])
+    hashes = StretchHashes(joined).of(starts, ends)
     text_ends = np.cumsum([len(text) + 1 for text in texts])
     counts = np.diff(np.searchsorted(starts, text_ends), prepend=0)
     return hashes, counts
