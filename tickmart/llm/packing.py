@@ -48,8 +48,8 @@ class _WordIds:
     def encode(self, texts: list[str | None]) -> Iterator[bytes]:
         split = [(text or "").split(" ") for text in texts]
         new = list({word for words in split for word in words if word not in self._words})
-        for i in range(0, len(new), 20_000):
-            part = new[i : i + 20_000]
+        for i in range(0, len(new), 5_000):
+            part = new[i : i + 5_000]
             found = self._tokenizer.encode_batch_fast(part, add_special_tokens=False)
             self._words |= {w: np.array(e.ids, "<u4").tobytes() for w, e in zip(part, found)}
         for words in split:
@@ -80,8 +80,8 @@ def token_pieces(
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer = _word_ids(shared.value)
         for batch in batches:
-            for at in range(0, batch.num_rows, 1000):
-                rows = batch.slice(at, 1000)
+            for at in range(0, batch.num_rows, 200):
+                rows = batch.slice(at, 200)
                 out = []
                 encoded = tokenizer.encode(rows.column("text").to_pylist())
                 for doc_id, ids in zip(rows.column("doc_id").to_pylist(), encoded):
