@@ -24,7 +24,7 @@ import regex
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
-from tickmart.llm.words import StretchHashes
+from tickmart.llm.words import StretchHashes, mix
 from tickmart.llm.worker_memory import keep
 
 # Splits a text into the pieces that are encoded on their own.
@@ -253,6 +253,7 @@ class PrefixTables:
         self._table = _HashTable(hashes, tokens)
         self._lengths = np.zeros(self._no_token, np.int64)
         self._lengths[list(vocabulary.tokens)] = list(map(len, vocabulary.tokens.values()))
+        self._pairs, self._valid = np.full(1 << 20, -1 << 62), np.zeros(1 << 20, bool)
 
     def _tokens_within(self, data: np.ndarray, left: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """(start, token) of every token that lies within one of the strings."""
@@ -267,12 +268,16 @@ class PrefixTables:
         return np.concatenate(starts), np.concatenate(tokens)
 
     def _may_follow(self, before: np.ndarray, tokens: np.ndarray) -> np.ndarray:
-        neighbours, may_follow = self._vocabulary.neighbours, self._vocabulary.may_follow
-        keys = (before << 32 | tokens).tolist()
-        known = list(map(neighbours.get, keys))
-        if None in known:
-            known = [may_follow(k >> 32, k & 0xFFFFFFFF) if v is None else v for k, v in zip(keys, known)]
-        return np.array(known, bool)
+        """Whether each pair may be neighbours; frequent pairs are remembered, each in a slot of its own."""
+        pairs = before << 32 | tokens
+        slots = (mix(pairs.view(np.uint64)) >> np.uint64(64 - 20)).astype(np.int64)
+        valid, unknown = self._valid[slots], self._pairs[slots] != pairs
+        if unknown.any():
+            new, at, which = np.unique(pairs[unknown], return_index=True, return_inverse=True)
+            found = np.array([self._vocabulary.may_follow(p >> 32, p & 0xFFFFFFFF) for p in new.tolist()])
+            valid[unknown] = found[which]
+            self._pairs[slots[unknown][at]], self._valid[slots[unknown][at]] = new, found
+        return valid
 
     def encode(self, strings: list[bytes]) -> list[bytes]:
         """The packed ids of each string, which has ``longest`` bytes at most and one at least."""
@@ -335,7 +340,9 @@ class TextEncoder:
 
     def _encode_parts(self, parts: set[str]) -> dict[str, bytes]:
         """Ids of texts that are split apart from each other."""
-        split = {part: [p.encode("utf-8", "replace") for p in _PATTERN.findall(part)] for part in parts}
+        # Letters alone, with a space before them or not, are one piece.
+        pieces_of = lambda part: [part] if part[1:].isalpha() and part[0] == " " else _PATTERN.findall(part)
+        split = {part: [p.encode("utf-8", "replace") for p in pieces_of(part)] for part in parts}
         ids = self._encode_pieces({p for ps in split.values() for p in ps})
         return {part: b"".join(map(ids.__getitem__, pieces)) for part, pieces in split.items()}
 
