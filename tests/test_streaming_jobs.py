@@ -84,3 +84,28 @@ def test_raw_totals_stream_counts_files_without_a_stamp(spark, tmp_path):
     lines.withColumn("file_name", name).write.parquet(f"{tmp_path}/feed_lines.parquet")
     # Totals do not depend on file names.
     assert_same(raw_totals_stream.streaming_raw_volume_totals(spark, str(tmp_path)), RAW_VOLUME_TOTALS_SQL, d)
+
+
+def test_repeated_batches_and_late_copies_change_nothing(spark):
+    from pyspark.sql import functions as F
+
+    from tickmart.operators.bars import trade_bars
+    from tickmart.session import run_folder
+    from tickmart.sinks.versions import read_newest_version
+
+    trades = spark.read.parquet(f"{tables('sf0.001')}/trades.parquet")
+    base = run_folder(spark, "repeated_batches")
+    third = F.pmod(F.xxhash64("trade_id"), F.lit(3))
+    first, second = trades.where(third < 2), trades.where(third > 0)  # a third of the prints comes in both
+    # Each batch is done twice, as after a failure before the stream took note of it.
+    for batch_id, batch in [(0, first), (0, first), (1, second), (1, second), (2, trades.limit(0)), (3, first.limit(50))]:
+        new, dates = trade_streams.keep_new_prints(spark, batch, batch_id, f"{base}/prints")
+        assert batch_id < 2 or new.count() == 0
+        trade_streams.add_volumes(spark, new, batch_id, f"{base}/volume")
+        trade_streams.add_to_bars(spark, new, dates, batch_id, f"{base}/parts", f"{base}/bars")
+    once = trades.distinct()
+    rows = lambda df: sorted(map(tuple, df.collect()), key=repr)
+    assert rows(spark.read.parquet(f"{base}/prints").select(trades.columns)) == rows(once)
+    assert rows(spark.read.parquet(f"{base}/bars").drop("date")) == rows(trade_bars(trades))
+    sums = once.groupBy("symbol").agg(F.sum("size"), F.count("*"))
+    assert rows(read_newest_version(spark, f"{base}/volume")) == rows(sums)

@@ -1,29 +1,43 @@
 """Streams over the trade feed: dedup, running volume and 15-minute bars.
 
 Trade batches land as Parquet files in order of arrival (``received_at``);
-the streams read them with the declared trade schema.  Dedup keeps every
-trade id seen (the state store grows with distinct ids; use the RocksDB
-provider at scale).  The bar stream without a watermark accepts prints
-however late and upserts the bars they touch; the watermarked one emits each
-bar once its window can no longer change and drops prints arriving later.
+the streams read them with the declared trade schema.
+
+Prints may be delivered again at any time, so every print ever seen has to be
+known.  They are kept in a table by trade day, not in the state of the stream:
+copies of a print have the same trade time, so a batch is only checked against
+the days of its own prints, and older days cost nothing however long the stream
+runs.  What is derived from new prints (volumes, bars) is kept by batch and merged,
+so a batch that is repeated after a failure replaces what it left.
+
+The watermarked bar stream emits each bar once its window can no longer change
+and drops prints arriving later.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DateType, DecimalType, LongType, StructField, StructType
 
 from tickmart.functions import scalars as K
 from tickmart.functions.clock import floor_to_minutes, utc_date
-from tickmart.schema import BAR_COLUMNS, TRADE_SCHEMA
+from tickmart.operators.dedup import dedup_trades
+from tickmart.schema import BAR_COLUMNS, BAR_SCHEMA, SILVER_SCHEMA, TRADE_SCHEMA
 from tickmart.session import run_folder
-from tickmart.sinks.paths import path_exists
 from tickmart.sinks.stage import StagedTables
 from tickmart.sinks.tables import replace_date_partitions, touched_dates
-from tickmart.sources.tables import read_table
+from tickmart.sinks.versions import read_newest_version, write_new_version
+from tickmart.sources.tables import read_present_dates, read_table
 from tickmart.streaming.runner import land_and_stream, months_of
 
 TRADE_COLUMNS = [f.name for f in TRADE_SCHEMA.fields]
+_BY_BATCH = [StructField("date", DateType()), StructField("batch_id", LongType())]
+PRINTS_SCHEMA = StructType([*TRADE_SCHEMA.fields, *_BY_BATCH])
+_ORDER = [StructField("first", DecimalType(38, 0)), StructField("last", DecimalType(38, 0))]
+PARTS_SCHEMA = StructType([*BAR_SCHEMA.fields, *_ORDER, *_BY_BATCH])
 
 
 def trade_stream(spark: SparkSession, root: str, max_files_per_trigger: int | None = 100) -> DataFrame:
@@ -59,95 +73,105 @@ def _bar_aggregates():
     ]
 
 
-def streaming_trade_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Forward each trade id once over the whole stream, across restarts."""
-    base = run_folder(spark, "streaming_trade_dedup")
-    arrivals, out, checkpoint = f"{base}/arrivals", f"{base}/trades", f"{base}/checkpoint"
+def _replace_batch(rows: DataFrame, batch_id: int, path: str) -> None:
+    """Write what a batch gave, by date, in place of what an earlier attempt at it wrote."""
+    (
+        rows.withColumn("batch_id", F.lit(batch_id).cast("long"))
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy("date", "batch_id")
+        .parquet(path)
+    )
+
+
+def keep_new_prints(spark: SparkSession, batch: DataFrame, batch_id: int, prints: str) -> tuple[DataFrame, list]:
+    """Add the prints of a batch that the table ``prints`` lacks; returns them and their dates."""
+    staged = StagedTables(spark, "new-prints")
+    incoming = staged.put(dedup_trades(batch).withColumn("date", utc_date("ts")), "incoming")
+    dates = touched_dates(incoming)
+    known = read_present_dates(spark, prints, PRINTS_SCHEMA, dates).where(F.col("batch_id") != batch_id)
+    new = incoming.join(known.select("date", "trade_id"), ["date", "trade_id"], "left_anti")
+    _replace_batch(new.select(*TRADE_COLUMNS, "date"), batch_id, prints)
+    staged.drop("incoming")
+    return read_present_dates(spark, prints, PRINTS_SCHEMA, dates).where(F.col("batch_id") == batch_id), dates
+
+
+def _stream_new_prints(spark: SparkSession, tables_dir: str, base: str, use: Callable[[DataFrame, list, int], None]) -> None:
+    """Stream the trades in waves of arrival, restarting in between; ``use`` gets each batch's new prints."""
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        new, dates = keep_new_prints(spark, batch, batch_id, f"{base}/prints")
+        use(new, dates, batch_id)
 
     def build():
         return (
-            trade_stream(spark, arrivals)
-            .dropDuplicates(["trade_id"])
-            .writeStream.format("parquet")
-            .option("path", out)
-            .option("checkpointLocation", checkpoint)
+            trade_stream(spark, f"{base}/arrivals")
+            .writeStream.foreachBatch(write)
+            .option("checkpointLocation", f"{base}/checkpoint")
         )
 
-    land_and_stream(arrival_waves(spark, tables_dir, arrivals), build)
-    return spark.read.schema(TRADE_SCHEMA).parquet(out).select(*TRADE_COLUMNS)
+    land_and_stream(arrival_waves(spark, tables_dir, f"{base}/arrivals"), build)
 
 
-def _overwrite(path: str):
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(path)
+def streaming_trade_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Forward each trade id once over the whole stream, across restarts."""
+    base = run_folder(spark, "streaming_trade_dedup")
+    _stream_new_prints(spark, tables_dir, base, lambda new, dates, batch_id: None)
+    return spark.read.schema(PRINTS_SCHEMA).parquet(f"{base}/prints").select(*TRADE_COLUMNS)
+
 
-    return write
+def add_volumes(spark: SparkSession, new: DataFrame, batch_id: int, totals: str) -> None:
+    """Add a batch's new prints to the running totals, kept as one version for each batch."""
+    size = new.groupBy("symbol").agg(F.sum("size").cast("long").alias("volume"), F.count("*").alias("trades"))
+    before = read_newest_version(spark, totals, before=batch_id)
+    if before is not None:
+        size = size.union(before).groupBy("symbol").agg(
+            F.sum("volume").cast("long").alias("volume"), F.sum("trades").cast("long").alias("trades")
+        )
+    write_new_version(size, totals, batch_id)
 
 
 def streaming_symbol_volume(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Running volume and distinct print count per symbol."""
     base = run_folder(spark, "streaming_symbol_volume")
-    arrivals, out, checkpoint = f"{base}/arrivals", f"{base}/volume", f"{base}/checkpoint"
-
-    def build():
-        running = (
-            trade_stream(spark, arrivals)
-            .dropDuplicates(["trade_id"])
-            .groupBy("symbol")
-            .agg(F.sum("size").cast("long").alias("volume"), F.count("*").alias("trades"))
-        )
-        return (
-            running.writeStream.outputMode("complete")
-            .foreachBatch(_overwrite(out))
-            .option("checkpointLocation", checkpoint)
-        )
-
-    land_and_stream(arrival_waves(spark, tables_dir, arrivals), build)
-    return spark.read.parquet(out).select("symbol", "volume", "trades")
+    _stream_new_prints(
+        spark, tables_dir, base, lambda new, dates, batch_id: add_volumes(spark, new, batch_id, f"{base}/volume")
+    )
+    found = read_newest_version(spark, f"{base}/volume")
+    return spark.createDataFrame([], "symbol string, volume long, trades long") if found is None else found
 
 
-def upsert_bars(spark: SparkSession, path: str):
-    """foreachBatch: replace the updated bars in the date-partitioned bar table."""
+def add_to_bars(spark: SparkSession, new: DataFrame, dates: list, batch_id: int, parts: str, bars: str) -> None:
+    """Bring the bars of ``dates`` up to date with a batch's new prints.
 
-    def write(batch: DataFrame, batch_id: int) -> None:
-        staged = StagedTables(spark, "bar-updates")
-        updated = staged.put(batch.withColumn("date", utc_date("timestamp")), "updated")
-        dates = touched_dates(updated)
-        merged = updated
-        if dates and path_exists(spark, path):
-            stored = spark.read.parquet(path).where(F.col("date").isin(dates))
-            keys = updated.select("symbol", "timestamp")
-            merged = stored.join(keys, ["symbol", "timestamp"], "left_anti").unionByName(updated)
-        # The partitions being replaced are also being read: materialise first.
-        if dates:
-            replace_date_partitions(staged.put(merged, "merged"), path)
-        staged.drop("updated", "merged")
-
-    return write
+    What each batch gives for a bar is kept with the order of its first and last
+    print, so the parts of a bar can be merged whenever its prints arrived.
+    """
+    if not dates:
+        return
+    order = K.time_then_long(K.ts_ascending("ts"), "trade_id")
+    part = new.where("price is not null").groupBy("symbol", floor_to_minutes("ts", 15).alias("timestamp")).agg(
+        *_bar_aggregates(), F.min(order).alias("first"), F.max(order).alias("last")
+    )
+    _replace_batch(part.withColumn("date", utc_date("timestamp")), batch_id, parts)
+    merged = read_present_dates(spark, parts, PARTS_SCHEMA, dates).groupBy("symbol", "timestamp", "date").agg(
+        F.min_by("open", "first").alias("open"),
+        F.max("high").alias("high"),
+        F.min("low").alias("low"),
+        F.max_by("close", "last").alias("close"),
+        F.sum("volume").cast("long").alias("volume"),
+    )
+    replace_date_partitions(merged.select(*BAR_COLUMNS, "date"), bars)
 
 
 def streaming_trade_bars(spark: SparkSession, tables_dir: str) -> DataFrame:
     """15-minute bars kept current from the trade stream, late prints included."""
     base = run_folder(spark, "streaming_trade_bars")
-    arrivals, out, checkpoint = f"{base}/arrivals", f"{base}/bars", f"{base}/checkpoint"
-
-    def build():
-        bars = (
-            trade_stream(spark, arrivals)
-            .dropDuplicates(["trade_id"])
-            .where(F.col("price").isNotNull())
-            .groupBy("symbol", floor_to_minutes("ts", 15).alias("timestamp"))
-            .agg(*_bar_aggregates())
-            .select(*BAR_COLUMNS)
-        )
-        return (
-            bars.writeStream.outputMode("update")
-            .foreachBatch(upsert_bars(spark, out))
-            .option("checkpointLocation", checkpoint)
-        )
-
-    land_and_stream(arrival_waves(spark, tables_dir, arrivals), build)
-    return spark.read.parquet(out).select(*BAR_COLUMNS)
+    _stream_new_prints(
+        spark, tables_dir, base,
+        lambda new, dates, batch_id: add_to_bars(spark, new, dates, batch_id, f"{base}/parts", f"{base}/bars"),
+    )
+    return spark.read.schema(SILVER_SCHEMA).parquet(f"{base}/bars").select(*BAR_COLUMNS)
 
 
 def streaming_trade_bars_watermarked(spark: SparkSession, tables_dir: str, lateness: str = "1 hour") -> DataFrame:
