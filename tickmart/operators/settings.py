@@ -135,16 +135,16 @@ def symbol_universe(settings: DataFrame) -> DataFrame:
 def restrict_to_universe(bars: DataFrame, universe: DataFrame) -> DataFrame:
     """Bars whose symbol is in the universe, repeats kept.
 
-    The universe comes from one settings value, so its size is bounded by
-    that string; it is broadcast and the bars are never shuffled.
+    The universe comes from one settings value, so adaptive execution finds it
+    small enough to broadcast and the bars are not shuffled.
     """
-    return bars.join(F.broadcast(universe), "symbol", "left_semi").select(*bars.columns)
+    return bars.join(universe, "symbol", "left_semi").select(*bars.columns)
 
 
 def outside_universe(bars: DataFrame, universe: DataFrame) -> DataFrame:
     """Symbols delivering bars that are not configured, with their row counts."""
     counts = bars.groupBy("symbol").agg(F.count("*").alias("bar_rows"))
-    return counts.join(F.broadcast(universe), "symbol", "left_anti")
+    return counts.join(universe, "symbol", "left_anti")
 
 
 def validate(spark: SparkSession, base: DataFrame, changes: DataFrame) -> DataFrame:
