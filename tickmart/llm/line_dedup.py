@@ -2,12 +2,15 @@
 
 Every text is a row of line hashes.  From each line a window reaches forwards,
 and another one backwards, just as far as it takes to hold a passage worth
-deleting.  Each window is hashed as a whole, and wherever its hash has come up
-before, its lines are deleted.
+deleting.  The smallest line hash of each window is its fingerprint, and
+neighbouring windows mostly share theirs.  Equal windows have equal
+fingerprints, so wherever one comes up only once, no window around it repeats.
 
-No longer match has to be looked for: each line of a repeated passage lies in a
-window that is within the passage, so it goes whichever earlier copy the window
-is compared with.
+The positions of all other fingerprints are compared further: the windows that
+reach from there to both sides are hashed as wholes, and those that came up
+before are deleted.  Overlapping windows add up to the longest match.  As each
+window is compared with all earlier ones and not only with those around the
+first occurrence of its fingerprint, a line that is frequent hides no match.
 
 Texts come in the order of their ``doc_id``.  The first occurrence of a line is
 never deleted, so every line of the corpus survives somewhere.
@@ -15,6 +18,8 @@ never deleted, so every line of the corpus survives somewhere.
 
 from __future__ import annotations
 
+from collections import deque
+
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,7 +28,10 @@ from pyspark.sql.types import StringType
 from tickmart.llm.worker_memory import release
 from tickmart.sinks.stage import StagedTables
 
-_WINDOWS = "array<struct<hash:long,start:int,end:int>>"
+_WINDOW = pa.struct([("hash", pa.int64()), ("start", pa.int32()), ("end", pa.int32())])
+_MINIMUM = pa.struct([("fingerprint", pa.int64()), ("windows", pa.list_(_WINDOW))])
+_MINIMA = "array<struct<fingerprint:long,windows:array<struct<hash:long,start:int,end:int>>>>"
+_HIGHEST = (1 << 63) - 1
 # Windows are hashed as polynomials of their line hashes, modulo the largest prime of 64 bits.
 _PRIME, _BASE = (1 << 64) - 59, 0x9E3779B97F4A7C15
 
@@ -49,6 +57,28 @@ def _windows(hashes: list[int], lengths: list[int], least: int) -> list[tuple[in
     return [((sums[e] - sums[s] * powers[e - s]) % _PRIME - (1 << 63), s, e) for s, e in sorted(places)]
 
 
+def _minima(hashes: list[int], lengths: list[int], least: int) -> list[dict]:
+    """The window minima of a text, each with the windows that it is the smallest line hash of.
+
+    Empty lines are the most frequent ones and no window has nothing else, so they come last.
+    """
+    order = [value if length else _HIGHEST for value, length in zip(hashes, lengths)]
+    smallest: deque[int] = deque()  # lines that may be the minimum of a window to come
+    windows_of: dict[int, list[dict]] = {}
+    seen = 0
+    # Windows that start later never end earlier.
+    for value, start, end in _windows(hashes, lengths, least):
+        for line in range(seen, end):
+            while smallest and order[smallest[-1]] >= order[line]:
+                smallest.pop()
+            smallest.append(line)
+        seen = end
+        while smallest[0] < start:
+            smallest.popleft()
+        windows_of.setdefault(smallest[0], []).append({"hash": value, "start": start, "end": end})
+    return [{"fingerprint": order[line], "windows": windows} for line, windows in windows_of.items()]
+
+
 @F.arrow_udf(StringType())
 def _without(texts: pa.Array, deleted: pa.Array) -> pa.Array:
     def rest(text: str | None, gone: list[dict] | None) -> str | None:
@@ -79,19 +109,21 @@ def delete_repeated_passages(
     )
     each = lambda change: F.transform(F.split("text", "\n"), change)
 
-    @F.arrow_udf(_WINDOWS)
-    def windows(hashes: pa.Array, lengths: pa.Array) -> pa.Array:
+    @F.arrow_udf(_MINIMA)
+    def minima(hashes: pa.Array, lengths: pa.Array) -> pa.Array:
         release()
         rows = zip(hashes.to_pylist(), lengths.to_pylist())
-        window = pa.struct([("hash", pa.int64()), ("start", pa.int32()), ("end", pa.int32())])
-        found = ([dict(zip(("hash", "start", "end"), w)) for w in _windows(*row, least_characters)] for row in rows)
-        return pa.array(found, pa.list_(window))
+        return pa.array((_minima(*row, least_characters) for row in rows), pa.list_(_MINIMUM))
 
     hashes, lengths = each(lambda line: F.xxhash64(line)), each(lambda line: F.length(line))
     lined = docs.where(F.length("text") >= least_characters).select(
-        key.alias("doc"), windows(hashes, lengths).alias("windows")
+        key.alias("doc"), minima(hashes, lengths).alias("minima")
     )
-    marks = staged.put(lined, "windows").select("doc", F.inline("windows"))
+    fingerprints = staged.put(lined, "minima").select("doc", F.inline("minima"))
+    repeated = fingerprints.groupBy("fingerprint").agg(F.count("*").alias("n")).where("n > 1")
+    around = fingerprints.join(repeated, "fingerprint", "left_semi").select("doc", F.inline("windows"))
+    marks = staged.put(around, "windows")
+    staged.drop("minima")
     place = F.struct("doc", "start")
     firsts = marks.groupBy("hash").agg(
         F.min(place).alias("first"), (F.min(place) < F.max(place)).alias("repeated")
