@@ -3,21 +3,26 @@
 Host rules decide where they apply.  Every other URL is judged by how it is
 spelled: two character models, one of the URLs that rules allow and one of
 those that rules block, give each character a probability from the characters
-before it, backing off smoothly from two characters to one to none.  The mean
-log-ratio of the two models, shifted so that it separates the ruled URLs best,
-decides.  Counting, smoothing, calibration and scoring are DataFrame operations.
-
-The models hold at most one row for each three characters of a folded alphabet
-of 48 signs, whatever the number of URLs.
+before it.  Contexts of up to five characters count, and the rarer one is, the
+more the next shorter one decides.  The mean log-ratio of the two models,
+shifted so that it separates the ruled URLs best, decides.  A ruled URL is
+scored without its own part in the counts, so that it shows how the models do
+on new ones.  Counting, smoothing, calibration and scoring are DataFrame
+operations.
+
+The models grow with the variety of the URLs.  They are joined like any other
+table and only broadcast while Spark finds them small enough.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tickmart.sinks.stage import StagedTables
+
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 # Characters that the models tell apart; all others count as "*".
 _KEPT = r"[^a-z0-9/.:?=&_#%~+-]"
@@ -56,46 +61,60 @@ def matching_rule(host: Column, path: Column, rules: list[Rule], field: str = "n
     return found
 
 
-def _grams(url: Column) -> Column:
-    """Each character of the folded URL with the two before it."""
-    folded = F.concat(F.lit("^^"), F.regexp_replace(F.translate(url, _UPPER, _LOWER), _KEPT, "*"))
+def _grams(url: Column, context: int) -> Column:
+    """Each character of the folded URL with the ``context`` ones before it."""
+    folded = F.concat(F.lit("^" * context), F.regexp_replace(F.translate(url, _UPPER, _LOWER), _KEPT, "*"))
     return F.transform(
-        F.sequence(F.lit(1), F.length(folded) - 2), lambda i: F.substring(folded, i, F.lit(3))
+        F.sequence(F.lit(1), F.length(folded) - context), lambda i: F.substring(folded, i, F.lit(context + 1))
     )
 
 
-def _log_ratios(counts: DataFrame, weight: float) -> DataFrame:
-    """(gram, log_ratio) from (gram, allowed, blocked) counts.
+def _log_ratios(counts: DataFrame, weight: float, context: int) -> DataFrame:
+    """Log-ratios of the two models from (gram, allowed, blocked) counts.
 
-    Each order's probability is its count plus ``weight`` times the next lower
-    order's, over the context's count plus ``weight``; the lowest is uniform.
+    A character's probability is its count after a context plus ``weight`` times
+    its probability after the next shorter one, over the context's count plus
+    ``weight``; without any context, all characters are equally likely first.
+    ``new`` is the ratio for URLs outside the counts, ``allow`` and ``block``
+    that for URLs of these classes, less one occurrence of their own.
     """
-    last, two = F.substring("gram", 3, 1), F.substring("gram", 2, 2)
-    columns = ("allowed", "blocked")
-
-    def summed(keys: dict[str, Column], prefix: str) -> DataFrame:
-        grouped = counts.groupBy(*(column.alias(name) for name, column in keys.items()))
-        return grouped.agg(*(F.sum(c).alias(f"{prefix}_{c}") for c in columns))
-
-    context2, context1 = F.substring("gram", 1, 2), F.substring("gram", 2, 1)
-    table = counts.select("*", context2.alias("c2"), context1.alias("c1"), two.alias("g2"), last.alias("g1"))
-    for keys, prefix in (
-        ({"c2": context2}, "n2"), ({"g2": two}, "m2"), ({"c1": context1}, "n1"), ({"g1": last}, "m1"),
-    ):
-        table = table.join(summed(keys, prefix), list(keys))
-    table = table.join(counts.agg(*(F.sum(c).alias(f"n0_{c}") for c in columns)), how="left")
-
-    def probability(kind: str) -> Column:
-        p = F.lit(1.0 / 48)
-        for count, context in ((f"m1_{kind}", f"n0_{kind}"), (f"m2_{kind}", f"n1_{kind}"), (kind, f"n2_{kind}")):
-            p = (F.col(count) + weight * p) / (F.col(context) + weight)
-        return p
-
-    return table.select("gram", F.log(probability("allowed") / probability("blocked")).alias("log_ratio"))
+    models = {"p_allow": ("allowed", 0), "p_block": ("blocked", 0), "q_allow": ("allowed", 1), "q_block": ("blocked", 1)}
+    shorter = None
+    for length in range(1, context + 2):
+        level = counts.groupBy(F.substring("gram", context + 2 - length, length).alias("gram")).agg(
+            F.sum("allowed").alias("allowed"), F.sum("blocked").alias("blocked")
+        )
+        # One row for each character that follows: no more than the alphabet has.
+        same_context = Window.partitionBy(F.substring("gram", 1, length - 1))
+        level = level.select(
+            "*", *(F.sum(c).over(same_context).alias(f"all_{c}") for c in ("allowed", "blocked"))
+        )
+        if shorter is None:
+            level = level.select("*", *(F.lit(1.0 / 48).alias(f"shorter_{m}") for m in models))
+        else:
+            renamed = shorter.select(F.col("gram").alias("end"), *(F.col(m).alias(f"shorter_{m}") for m in models))
+            level = level.join(renamed, F.substring("gram", 2, length - 1) == F.col("end"))
+        less = lambda column, own: F.greatest(F.col(column) - own, F.lit(0))
+        shorter = level.select("gram", *(
+            ((less(c, own) + weight * F.col(f"shorter_{m}")) / (less(f"all_{c}", own) + weight)).alias(m)
+            for m, (c, own) in models.items()
+        ))
+    ratio = lambda allow, block: F.log(F.col(allow) / F.col(block))
+    return shorter.select(
+        "gram",
+        ratio("p_allow", "p_block").alias("new"),
+        ratio("q_allow", "p_block").alias("allow"),
+        ratio("p_allow", "q_block").alias("block"),
+    )
 
 
 def judge(
-    pages: DataFrame, rules: list[Rule], key: str = "page_id", url: str = "url", weight: float = 2.0
+    pages: DataFrame,
+    rules: list[Rule],
+    key: str = "page_id",
+    url: str = "url",
+    weight: float = 2.0,
+    context: int = 5,
 ) -> DataFrame:
     """Each page's ``key``, host, path, rule, score and verdict (``allow`` or ``block``).
 
@@ -111,23 +130,26 @@ def judge(
         .withColumn("rule", matching_rule(F.col("host"), F.col("path"), rules))
         .withColumn("_ruled", matching_rule(F.col("host"), F.col("path"), rules, "verdict"))
     )
-    # Equal URLs are scored once.
-    distinct = parted.where(F.length("_url") > 0).groupBy("_url").agg(
-        F.first("_ruled").alias("_ruled"), F.count("*").alias("_copies")
+    staged = StagedTables(pages.sparkSession, "url-filter")
+    spelled = parted.where(F.length("_url") > 0)
+    count = lambda verdict: F.count(F.when(F.col("_ruled") == verdict, 1))
+    counts = (
+        spelled.select("_ruled", F.explode(_grams(F.col("_url"), context)).alias("gram"))
+        .groupBy("gram")
+        .agg(count("allow").alias("allowed"), count("block").alias("blocked"))
     )
-    grams = distinct.select("*", F.explode(_grams(F.col("_url"))).alias("gram"))
-    count = lambda verdict: F.sum(F.when(F.col("_ruled") == verdict, F.col("_copies")).otherwise(0))
-    counts = grams.groupBy("gram").agg(count("allow").alias("allowed"), count("block").alias("blocked"))
-    ratios = _log_ratios(counts, weight)
-    scored = (
-        grams.join(F.broadcast(ratios), "gram")
-        .groupBy("_url")
-        .agg(
-            F.avg("log_ratio").alias("_raw"),
-            F.first("_ruled").alias("_ruled"),
-            F.first("_copies").alias("_copies"),
-        )
+    ratios = staged.put(_log_ratios(staged.put(counts, "counts"), weight, context), "ratios")
+    # Equal URLs are scored once; the rules see nothing but the URL.
+    distinct = spelled.groupBy("_url", "_ruled").agg(F.count("*").alias("_copies"))
+    ratio = F.when(F.col("_ruled") == "allow", F.col("allow")).when(F.col("_ruled") == "block", F.col("block"))
+    scores = (
+        distinct.select("*", F.explode(_grams(F.col("_url"), context)).alias("gram"))
+        .join(ratios, "gram")
+        .groupBy("_url", "_ruled", "_copies")
+        .agg(F.avg(ratio.otherwise(F.col("new"))).alias("_raw"))
     )
+    scored = staged.put(scores, "scores")
+    staged.drop("counts", "ratios")
     shift = _threshold(scored)
     score = F.coalesce(F.col("_raw") - F.coalesce(shift.scalar(), F.lit(0.0)), F.lit(0.0))
     judged = parted.join(scored.select("_url", "_raw"), "_url", "left").withColumn("score", score)
@@ -144,8 +166,6 @@ def _threshold(scored: DataFrame) -> DataFrame:
     of the two classes' hit rates wins, the lowest one among equals, and lies
     halfway between the scores on either side.
     """
-    from pyspark.sql import Window
-
     bins = (
         scored.where(F.col("_ruled").isNotNull())
         .groupBy(F.round(F.greatest(F.least("_raw", F.lit(5.0)), F.lit(-5.0)) / 0.005).alias("bin"))
