@@ -6,6 +6,7 @@ from tickmart.schema import BAR_COLUMNS
 from tickmart.session import run_folder
 from tickmart.sinks import gold
 from tickmart.sinks.bronze import land_bars_csv
+from tickmart.sinks.stage import StagedTables
 from tickmart.sources.bronze import read_bronze_lines, read_bronze_text, read_bronze_typed
 from tickmart.sources.tables import read_table
 
@@ -26,7 +27,7 @@ def test_landed_files_read_back_as_text_typed_and_lines(spark):
     text = read_bronze_text(spark, root)
     assert text.count() == n and all(t == "string" for _, t in text.dtypes)
     assert read_bronze_typed(spark, root).count() == n
-    lines = read_bronze_lines(spark, root)
+    lines = read_bronze_lines(spark, root, StagedTables(spark, "helpers"))
     assert lines.count() == n + files
     assert lines.where("line_no = 0").select("line").distinct().collect()[0].line == ",".join(BAR_COLUMNS)
 

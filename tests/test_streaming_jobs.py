@@ -6,6 +6,7 @@ from tickmart.plans.bronze_jobs import RAW_VOLUME_TOTALS_SQL
 from tickmart.plans.mart_jobs import DAILY_MART_SQL
 from tickmart.plans.trade_jobs import TRADE_BARS_15M_SQL, TRADES_DEDUP_SQL
 from tickmart.streaming import daily_mart_stream, raw_totals_stream, trade_streams
+from tickmart.streaming.runner import run_until_caught_up
 
 CASES = [
     (daily_mart_stream.streaming_daily_mart, DAILY_MART_SQL),
@@ -86,6 +87,44 @@ def test_raw_totals_stream_counts_files_without_a_stamp(spark, tmp_path):
     assert_same(raw_totals_stream.streaming_raw_volume_totals(spark, str(tmp_path)), RAW_VOLUME_TOTALS_SQL, d)
 
 
+def test_raw_totals_stream_without_files_is_empty(spark, tmp_path):
+    lines = spark.read.parquet(f"{tables('sf0.001')}/feed_lines.parquet")
+    lines.limit(0).write.parquet(f"{tmp_path}/feed_lines.parquet")
+    assert raw_totals_stream.streaming_raw_volume_totals(spark, str(tmp_path)).collect() == []
+
+
+def test_raw_totals_stream_splits_large_files_and_repeats_batches(spark, tmp_path):
+    from tickmart.sinks.text import read_totals_text
+    from tickmart.sources.bronze import stream_bronze_lines
+
+    row = "2024-01-02 10:00:00,1,1,1,1,{},{}"
+    files = {
+        "1_AAA.csv": [row.format(1000, "AAA")] + [row.format(i, "AAA") for i in range(3000)],  # line 0 never counts
+        "2_BBB.csv": ["", row.format(7, "BBB"), "no bar"],
+    }
+    for name, lines in files.items():
+        (tmp_path / "bronze" / f"file_name={name}").mkdir(parents=True)
+        (tmp_path / "bronze" / f"file_name={name}" / "part.txt").write_text("\n".join(lines) + "\n")
+    splits = []
+
+    def twice(batch, batch_id):  # as after a failure before the stream took note of the batch
+        splits.append(batch.select("file_name", "split").distinct().count())
+        for _ in range(2):
+            raw_totals_stream.add_to_totals(spark, batch, batch_id, f"{tmp_path}/versions", f"{tmp_path}/totals")
+
+    setting = "spark.sql.files.maxPartitionBytes"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "20000")
+    try:
+        stream = stream_bronze_lines(spark, f"{tmp_path}/bronze", max_files_per_trigger=1)
+        run_until_caught_up(stream.writeStream.foreachBatch(twice).option("checkpointLocation", f"{tmp_path}/checkpoint"))
+    finally:
+        spark.conf.set(setting, before)
+    assert len(splits) == 2 and max(splits) > 3
+    found = sorted(map(tuple, read_totals_text(spark, f"{tmp_path}/totals").collect()))
+    assert found == [("AAA", sum(range(3000))), ("BBB", 7), ("unknown", 0)]
+
+
 def test_repeated_batches_and_late_copies_change_nothing(spark):
     from pyspark.sql import functions as F
 
