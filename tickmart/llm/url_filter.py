@@ -140,7 +140,9 @@ def judge(
     )
     ratios = staged.put(_log_ratios(staged.put(counts, "counts"), weight, context), "ratios")
     # Equal URLs are scored once; the rules see nothing but the URL.
-    distinct = spelled.groupBy("_url", "_ruled").agg(F.count("*").alias("_copies"))
+    # They are dealt anew, as each becomes some dozens of rows, which the sizes so far don't show.
+    tasks = int(pages.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    distinct = spelled.groupBy("_url", "_ruled").agg(F.count("*").alias("_copies")).repartition(tasks)
     ratio = F.when(F.col("_ruled") == "allow", F.col("allow")).when(F.col("_ruled") == "block", F.col("block"))
     scores = (
         distinct.select("*", F.explode(_grams(F.col("_url"), context)).alias("gram"))
