@@ -28,7 +28,9 @@ def deepest_falls(bars: DataFrame) -> DataFrame:
     Highs are carried from span to span of days, so the bars of one symbol are
     compared within spans and not all in one task.
     """
-    rates = bars.where("close > 0").select("symbol", "timestamp", "close", F.floor(epoch_day("timestamp") / _SPAN_DAYS).alias("span"))
+    # With these filters all uses below read the bars alike, so they share one shuffle.
+    known = bars.where("close > 0 AND symbol IS NOT NULL AND timestamp IS NOT NULL")
+    rates = known.select("symbol", "timestamp", "close", F.floor(epoch_day("timestamp") / _SPAN_DAYS).alias("span"))
     earlier = Window.partitionBy("symbol").orderBy("span").rowsBetween(Window.unboundedPreceding, -1)
     highs = rates.groupBy("symbol", "span").agg(F.max("close").alias("high"))
     highs = highs.select("symbol", "span", F.max("high").over(earlier).alias("high_before"))

@@ -59,11 +59,16 @@ class StagedTables:
         Putting a label again keeps the older copy until :meth:`drop`, so the
         new version may be computed from it.
         """
-        path = f"{self._folder}/{label}-{uuid.uuid4().hex[:8]}"
+        path = self.folder(label)
         df.write.parquet(path)
-        self._paths[path] = label
         return self._spark.read.schema(df.schema).parquet(path)
 
+    def folder(self, label: str) -> str:
+        """A new folder for files that are written by other means and go with ``label``."""
+        path = f"{self._folder}/{label}-{uuid.uuid4().hex[:8]}"
+        self._paths[path] = label
+        return path
+
     def drop(self, *labels: str, keep_newest: bool = False) -> None:
         """Remove the stored copies of ``labels``, or all but the newest of each."""
         jvm = self._spark.sparkContext._jvm
