@@ -34,6 +34,8 @@ _MINIMA = "array<struct<fingerprint:long,windows:array<struct<hash:long,start:in
 _HIGHEST = (1 << 63) - 1
 # Windows are hashed as polynomials of their line hashes, modulo the largest prime of 64 bits.
 _PRIME, _BASE = (1 << 64) - 59, 0x9E3779B97F4A7C15
+# Bits that tell which texts may have deletions, 8 MB in all, and how many of them a row holds.
+_BITS, _BITS_A_ROW = 1 << 26, 1 << 15
 
 
 def _windows(hashes: list[int], lengths: list[int], least: int) -> list[tuple[int, int, int]]:
@@ -93,6 +95,20 @@ def _without(texts: pa.Array, deleted: pa.Array) -> pa.Array:
     return pa.array((rest(t.as_py(), d.as_py()) for t, d in zip(texts, deleted)), pa.string())
 
 
+def _with_mark(docs: DataFrame, members: DataFrame) -> DataFrame:
+    """Add ``marked`` to ``docs``: true wherever ``doc`` is in ``members``, and by chance for a few others.
+
+    The bits are a table of fixed size, so it can go to every task at any scale.
+    With over some ten million members more and more other rows are marked too.
+    """
+    slot = F.pmod(F.xxhash64("doc"), F.lit(_BITS))
+    row, bit = F.floor(slot / _BITS_A_ROW).alias("bits_row"), F.pmod(slot, F.lit(_BITS_A_ROW))
+    bits = members.select(row, bit.alias("bit")).groupBy("bits_row").agg(F.bitmap_construct_agg("bit").alias("bits"))
+    byte = F.conv(F.hex(F.substring("bits", F.floor(bit / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    marked = F.coalesce(F.getbit(byte, F.pmod(bit, F.lit(8)).cast("int")) == 1, F.lit(False))
+    return docs.withColumn("bits_row", row).join(F.broadcast(bits), "bits_row", "left").select(*docs.columns, marked.alias("marked"))
+
+
 def delete_repeated_passages(
     spark: SparkSession, docs: DataFrame, least_characters: int = 120
 ) -> DataFrame:
@@ -134,9 +150,12 @@ def delete_repeated_passages(
         .groupBy("doc")
         .agg(F.collect_set(F.struct("start", "end")).alias("gone"))
     )
-    keyed = docs.select(F.struct("*").alias("row"), key.alias("doc"))
-    joined = keyed.join(staged.put(deleted, "deleted"), "doc", "left")
+    deleted = staged.put(deleted, "deleted")
+    # Only texts that may lose something travel to their deletions; the others stay where they are.
+    keyed = _with_mark(docs.select(F.struct("*").alias("row"), key.alias("doc")), deleted)
+    joined = keyed.where("marked").join(deleted, "doc", "left")
     text = F.when(F.col("gone").isNull(), F.col("row.text")).otherwise(
         _without(F.when(F.col("gone").isNotNull(), F.col("row.text")), F.col("gone"))
     )
-    return joined.select(*(text.alias(c) if c == "text" else F.col(f"row.`{c}`") for c in docs.columns))
+    shortened = joined.select(*(text.alias(c) if c == "text" else F.col(f"row.`{c}`") for c in docs.columns))
+    return shortened.unionAll(keyed.where("not marked").select("row.*"))
