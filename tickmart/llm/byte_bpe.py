@@ -25,7 +25,7 @@ from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from tickmart.llm.words import StretchHashes, mix
-from tickmart.llm.worker_memory import keep
+from tickmart.llm.worker_memory import collector_paused, keep
 
 # Splits a text into the pieces that are encoded on their own.
 SPLIT_PATTERN = (
@@ -338,34 +338,42 @@ class TextEncoder:
             ids.update(zip(part, self._tables.encode(part)))
         return ids
 
-    def _encode_parts(self, parts: set[str]) -> dict[str, bytes]:
-        """Ids of texts that are split apart from each other."""
-        # Letters alone, with a space before them or not, are one piece.
-        pieces_of = lambda part: [part] if part[1:].isalpha() and part[0] == " " else _PATTERN.findall(part)
-        split = {part: [p.encode("utf-8", "replace") for p in pieces_of(part)] for part in parts}
-        ids = self._encode_pieces({p for ps in split.values() for p in ps})
-        return {part: b"".join(map(ids.__getitem__, pieces)) for part, pieces in split.items()}
+    def _encode_parts(self, parts: list[str]) -> list[bytes]:
+        """The ids of texts that are encoded on their own."""
+        split = [[p.encode("utf-8", "replace") for p in _PATTERN.findall(part)] for part in parts]
+        ids = self._encode_pieces({p for pieces in split for p in pieces})
+        return [b"".join(map(ids.__getitem__, pieces)) for pieces in split]
+
+    def _encode_words(self, words: set[str]) -> dict[str, bytes]:
+        """The ids of each word with the space before it."""
+        # Letters alone are one piece with their space; other words may be several.
+        pieces = {word: (" " + word).encode("utf-8", "replace") for word in words if word.isalpha()}
+        ids = self._encode_pieces(set(pieces.values()))
+        others = list(words.difference(pieces))
+        encoded = dict(zip(pieces, map(ids.__getitem__, pieces.values())))
+        encoded.update(zip(others, self._encode_parts([" " + word for word in others])))
+        return encoded
 
+    @collector_paused()
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """The packed ids of each text."""
         # A space starts a piece unless more white space follows, so most texts
-        # fall apart into words that are encoded once for all of them.
-        parted = []
+        # fall apart into a start and words that are encoded once for all of them.
+        starts, followed_by = [], []
         for text in texts:
             text = text or ""
-            if _INNER_SPACE.search(text):
-                parted.append([text])
-            else:
-                first, *words = text.split(" ")
-                parted.append([first, *[" " + word for word in words]])
-        new = self._encode_parts({p for parts in parted for p in parts if p not in self._words})
+            start, *words = [text] if _INNER_SPACE.search(text) else text.split(" ")
+            starts.append(start)
+            followed_by.append(words)
+        new = self._encode_words(set().union(*followed_by).difference(self._words))
         self._words |= new
-        encoded = [b"".join(map(self._words.__getitem__, parts)) for parts in parted]
-        # Once the frequent words have been seen, later ones aren't kept; whole texts never are.
+        ids_of = self._words.__getitem__
+        encoded = [ids + b"".join(map(ids_of, words)) for ids, words in zip(self._encode_parts(starts), followed_by)]
+        # Once the frequent words have been seen, later ones aren't kept; very long ones never are.
         full = len(self._words) > self.most_words
-        for part in new:
-            if full or len(part) > 100:
-                del self._words[part]
+        for word in new:
+            if full or len(word) > 100:
+                del self._words[word]
         return encoded
 
     def decode(self, ids: bytes | None) -> bytes:

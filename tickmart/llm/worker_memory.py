@@ -8,7 +8,9 @@ a chain of operators is that of its largest one and not their sum.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Hashable
+import gc
+from collections.abc import Callable, Hashable, Iterator
+from contextlib import contextmanager
 from typing import TypeVar
 
 T = TypeVar("T")
@@ -26,3 +28,15 @@ def keep(key: Hashable, build: Callable[[], T]) -> T:
 def release() -> None:
     """Let go of what other operators left; for those that keep nothing."""
     _kept.clear()
+
+
+@contextmanager
+def collector_paused() -> Iterator[None]:
+    """Pause the search for reference cycles while a block of rows makes many objects but no cycles."""
+    running = gc.isenabled()
+    gc.disable()
+    try:
+        yield
+    finally:
+        if running:
+            gc.enable()
