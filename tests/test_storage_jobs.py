@@ -101,3 +101,20 @@ def test_merging_loads_one_by_one_equals_batches(spark):
             silver_jobs.merge_loads(spark, bars, loads.where(loads.load_id.isin(ids[i : i + size])), f"{root}/silver", f"{root}/ledger")
         results.append(sorted(map(tuple, silver_jobs.read_silver(spark, f"{root}/silver").collect()), key=repr))
     assert results[0] == results[1]
+
+
+def test_each_load_becomes_one_file_in_a_single_step(spark, tmp_path):
+    names = ["1_AAA.csv", "1_B%20/=:{x} ü.csv", "2_C,+'\".csv"]
+    rows = [(None, None, None, None, None, n, 'a "b", c ', name) for name in names for n in range(3)]
+    bars = spark.createDataFrame(
+        rows,
+        "timestamp timestamp, open decimal(9,4), high decimal(9,4), low decimal(9,4), close decimal(9,4),"
+        " volume long, symbol string, file_name string",
+    )
+    root = tmp_path / "bronze"
+    land_bars_csv(spark, bars, str(root))
+    folders = list(root.glob("file_name=*"))
+    assert len(folders) == 3
+    assert all([f.name for f in folder.iterdir()] == ["part.csv"] for folder in folders)
+    found = read_bronze_typed(spark, str(root)).collect()
+    assert sorted((r.file_name, r.volume, r.symbol) for r in found) == sorted((r[7], r[5], r[6]) for r in rows)

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from tickmart.functions.clock import utc_date_text
 from tickmart.schema import BAR_COLUMNS
 from tickmart.sinks.bronze import write_csv_files
+from tickmart.sinks.files import write_text_files
 from tickmart.sources.bronze import read_bronze_typed
 
 _COLUMNS = [*BAR_COLUMNS, "file_name"]
@@ -52,7 +53,7 @@ def compact_files(spark: SparkSession, landed: str, loads: DataFrame, root: str)
     filled = places.join(bars.select("file_name").distinct(), "file_name").select(*_FOLDERS)
     empty = places.select(*_FOLDERS).distinct().join(filled, list(_FOLDERS), "left_anti")
     header = F.lit(",".join(_COLUMNS)).alias("line")
-    empty.repartition(*_FOLDERS).select(*_FOLDERS, header).write.mode("append").partitionBy(*_FOLDERS).text(root)
+    write_text_files(empty.select(*_FOLDERS, F.lit(0).alias("row"), header), root, list(_FOLDERS), "row")
     if not same_rows(bars, read_bronze_typed(spark, root).select(*_COLUMNS)):
         raise CompactionMismatch(f"{root} doesn't hold the rows of {landed}")
 
