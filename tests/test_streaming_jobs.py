@@ -148,3 +148,16 @@ def test_repeated_batches_and_late_copies_change_nothing(spark):
     assert rows(spark.read.parquet(f"{base}/bars").drop("date")) == rows(trade_bars(trades))
     sums = once.groupBy("symbol").agg(F.sum("size"), F.count("*"))
     assert rows(read_newest_version(spark, f"{base}/volume")) == rows(sums)
+
+
+def test_many_small_files_come_in_one_batch(spark, tmp_path):
+    header = "timestamp,open,high,low,close,volume,symbol\n"
+    for n in range(1100):
+        folder = tmp_path / "bronze" / f"file_name={n}_AAA.csv"
+        folder.mkdir(parents=True)
+        (folder / "part.csv").write_text(f"{header}2024-01-02 10:00:00,1,1,1,1,{n},AAA\n")
+    batches = []
+    stream = daily_mart_stream.bronze_stream(spark, str(tmp_path / "bronze"))
+    writer = stream.writeStream.foreachBatch(lambda batch, _: batches.append(batch.count()))
+    run_until_caught_up(writer.option("checkpointLocation", str(tmp_path / "checkpoint")))
+    assert batches == [1100]
