@@ -98,7 +98,7 @@ def _land_and_refresh(
     dates = touched_dates(fresh)
     if not dates:
         return []
-    fresh.write.mode("append").partitionBy("date").parquet(store.silver)
+    fresh.hint("rebalance", "date").write.mode("append").partitionBy("date").parquet(store.silver)
     silver = read_dates(spark, store.silver, SILVER_LANDED_SCHEMA, dates)
     mart = marts.daily_mart(dedup.dedup_exact(silver.select(*BAR_COLUMNS)), interval_minutes)
     publish_daily_mart(spark, mart, store.mart, store.index, dates=dates)
