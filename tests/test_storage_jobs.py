@@ -6,7 +6,7 @@ from tickmart.plans import jdbc_jobs, landing_jobs, silver_jobs
 from tickmart.sinks import bronze
 from tickmart.sinks.bronze import LandingConflict, land_bars_csv
 from tickmart.session import run_folder
-from tickmart.sources.bronze import read_bronze_typed
+from tickmart.sources.bronze import read_bronze_text, read_bronze_typed
 from tickmart.sources.tables import read_table
 
 CASES = [
@@ -118,3 +118,14 @@ def test_each_load_becomes_one_file_in_a_single_step(spark, tmp_path):
     assert all([f.name for f in folder.iterdir()] == ["part.csv"] for folder in folders)
     found = read_bronze_typed(spark, str(root)).collect()
     assert sorted((r.file_name, r.volume, r.symbol) for r in found) == sorted((r[7], r[5], r[6]) for r in rows)
+
+
+@pytest.mark.parametrize("read", [read_bronze_typed, read_bronze_text])
+def test_names_of_landed_files_are_no_partitions(spark, tmp_path, read, capsys):
+    for name in ("1_A+B%2525.csv", "__HIVE_DEFAULT_PARTITION__"):
+        (tmp_path / f"file_name={name}").mkdir()
+        (tmp_path / f"file_name={name}" / "part.csv").write_text("timestamp,open,high,low,close,volume,symbol\n,,,,,5,A\n")
+    found = read(spark, str(tmp_path))
+    assert {r.file_name for r in found.collect()} == {"1_A+B%25.csv", None}
+    found.where("file_name = 'x'").explain()
+    assert "PartitionFilters: []" in capsys.readouterr().out
