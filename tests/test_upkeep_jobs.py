@@ -64,6 +64,24 @@ def test_files_missing_in_the_manifest_stop_the_compaction(spark, landed):
         compaction.compact_files(spark, root, loads.where("file_name <> '2_A.csv'"), run_folder(spark, "compacted_test"))
 
 
+def test_small_files_are_opened_once(spark, landed, monkeypatch):
+    root, loads = landed
+    read, opened = compaction.read_bronze_typed, spark.sparkContext.accumulator(0)
+
+    def counting(batches):
+        for batch in batches:
+            opened.add(batch.num_rows)
+            yield batch
+
+    def read_counted(spark, path):
+        bars = read(spark, path)
+        return bars.mapInArrow(counting, bars.schema) if path == root else bars
+
+    monkeypatch.setattr(compaction, "read_bronze_typed", read_counted)
+    compaction.compact_files(spark, root, loads, run_folder(spark, "compacted_test"))
+    assert opened.value == 4
+
+
 def test_small_files_go_once_they_are_combined(spark, monkeypatch):
     made = []
     folder = StagedTables.folder

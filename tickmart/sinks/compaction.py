@@ -15,6 +15,7 @@ from tickmart.functions.clock import utc_date_text
 from tickmart.schema import BAR_COLUMNS
 from tickmart.sinks.bronze import write_csv_files
 from tickmart.sinks.files import write_text_files
+from tickmart.sinks.stage import StagedTables
 from tickmart.sources.bronze import read_bronze_typed
 
 _COLUMNS = [*BAR_COLUMNS, "file_name"]
@@ -46,8 +47,16 @@ def compact_files(spark: SparkSession, landed: str, loads: DataFrame, root: str)
     ones; :class:`CompactionMismatch` tells that they must not replace them, also
     where a landed file is missing in ``loads``.  Nothing is removed here: the
     landed files belong to the caller, who then points readers at ``root``.
+    The small files are opened only once: what they hold is stored for all steps.
     """
-    bars = read_bronze_typed(spark, landed).select(*_COLUMNS)
+    staged = StagedTables(spark, "compaction")
+    try:
+        _compact(spark, staged.put(read_bronze_typed(spark, landed).select(*_COLUMNS), "bars"), landed, loads, root)
+    finally:
+        staged.drop("bars")
+
+
+def _compact(spark: SparkSession, bars: DataFrame, landed: str, loads: DataFrame, root: str) -> None:
     places = _places(loads)
     write_csv_files(bars.join(places, "file_name").select(*_COLUMNS, *_FOLDERS), root, list(_FOLDERS))
     filled = places.join(bars.select("file_name").distinct(), "file_name").select(*_FOLDERS)
