@@ -44,6 +44,15 @@ def test_a_large_file_is_read_by_several_tasks_with_its_line_numbers(spark, tmp_
     assert sorted(map(tuple, found)) == sorted(expected)
 
 
+def test_names_of_files_read_as_lines_are_no_partitions(spark, tmp_path, monkeypatch, capsys):
+    (tmp_path / "file_name=1_A.csv").mkdir()
+    (tmp_path / "file_name=1_A.csv" / "part.csv").write_text("h\n")
+    monkeypatch.setattr(StagedTables, "put", lambda self, df, label: df)
+    read_bronze_lines(spark, str(tmp_path), StagedTables(spark, "lines-test")).where("file_name = 'x'").explain()
+    shown = capsys.readouterr().out
+    assert "PartitionFilters: []" in shown and "PartitionFilters: [isnotnull" not in shown
+
+
 def test_rejected_lines_and_counts_are_stored(spark):
     path = run_folder(spark, "ingest_test")
     lines = ["header", "2024-01-02 10:00:00,1,1,1,1,5,AAA", "", "2024-01-02,1,1,1,1,many,AAA", "too,short"]
