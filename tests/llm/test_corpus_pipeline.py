@@ -2,9 +2,12 @@
 
 import random
 
+import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
+from tickmart.llm import language
 from tickmart.session import shared_root
 
 DOCS = (
@@ -80,6 +83,17 @@ def test_packing_places_every_document(spark, rng):
     assert {r.doc_id for r in left} == {1, 2, 3} and all(r.offset + r.length <= 2048 for r in left)
 
 
+def test_each_text_goes_through_one_python_worker_at_a_time(spark, rng):
+    # Workers stay with all they keep, so further ones would add to the memory of every later stage.
+    docs = documents(spark, [(i, prose(rng, 60)) for i in range(20)])
+    steps = lambda df: df._jdf.queryExecution().executedPlan().toString().count("+- ArrowEvalPython")
+    found = language._text_evidence(spark, F.col("text"), np.zeros((1 << 16, 2), np.float32))
+    assert steps(docs.withColumn("found", found).where("found is not null")) == 1
+    assert steps(corpus_pipeline.delete_repeated_passages(spark, docs, "")) == 1
+    packed = corpus_pipeline.pack_sequences(spark, docs, "")
+    assert "ExistingRDD" not in packed._jdf.queryExecution().executedPlan().toString()
+
+
 def test_stages_take_empty_tables(spark):
     for name, _ in corpus_pipeline.STAGES:
         assert stage(spark, name, documents(spark, [])) == []

@@ -148,7 +148,8 @@ def _text_evidence(spark: SparkSession, text: Column, model: np.ndarray) -> Colu
             found += [row.tolist() if n else None for row, n in zip(totals, lengths)]
         return pa.array(found, pa.list_(pa.float64()))
 
-    return evidence(text.cast("binary"))
+    # Spark would judge each text again for a condition on the outcome, in a further Python worker.
+    return evidence.asNondeterministic()(text.cast("binary"))
 
 
 def identify(

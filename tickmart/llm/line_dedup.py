@@ -95,6 +95,10 @@ def _without(texts: pa.Array, deleted: pa.Array) -> pa.Array:
     return pa.array((rest(t.as_py(), d.as_py()) for t, d in zip(texts, deleted)), pa.string())
 
 
+# Spark would shorten each text again for a condition on what is left, in a further Python worker.
+_without = _without.asNondeterministic()
+
+
 def _with_mark(docs: DataFrame, members: DataFrame) -> DataFrame:
     """Add ``marked`` to ``docs``: true wherever ``doc`` is in ``members``, and by chance for a few others.
 

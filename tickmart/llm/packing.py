@@ -211,15 +211,14 @@ def pack(spark: SparkSession, pieces: DataFrame, limit: int = 2048, blocks: int
         .join(starts, ["length", "_block"])
         .withColumn("_number", F.col("_start") + F.col("_row"))
     )
-    # At most a few rows for each of the possible lengths.
-    plan = spark.createDataFrame(
-        plan_sequences(counts, limit),
-        "length long, _first long, _end long, _copies long, _sequence long, _offset long",
-    )
+    # At most a few rows for each of the possible lengths; as Arrow data they need no Python workers.
+    columns = ("_length", "_first", "_end", "_copies", "_sequence", "_offset")
+    rows = [dict(zip(columns, row)) for row in plan_sequences(counts, limit)]
+    plan = spark.createDataFrame(pa.Table.from_pylist(rows, pa.schema([(c, pa.int64()) for c in columns])))
     nth = F.col("_number") - F.col("_first")
     return (
         numbered.join(
-            F.broadcast(plan.withColumnRenamed("length", "_length")),
+            F.broadcast(plan),
             (F.col("length") == F.col("_length"))
             & (F.col("_number") >= F.col("_first"))
             & (F.col("_number") < F.col("_end")),
