@@ -44,6 +44,15 @@ def test_a_large_file_is_read_by_several_tasks_with_its_line_numbers(spark, tmp_
     assert sorted(map(tuple, found)) == sorted(expected)
 
 
+def test_small_files_are_read_many_to_a_task(spark, tmp_path):
+    for i in range(300):
+        (tmp_path / f"file_name={i}_A.csv").mkdir()
+        (tmp_path / f"file_name={i}_A.csv" / "part.csv").write_text(f"h\n{i}\n")
+    lines = read_bronze_lines(spark, str(tmp_path), StagedTables(spark, "lines-test"))
+    assert len(lines.inputFiles()) <= 5  # each task wrote one
+    assert sorted(r.line for r in lines.where("line_no = 1").collect()) == sorted(map(str, range(300)))
+
+
 def test_names_of_files_read_as_lines_are_no_partitions(spark, tmp_path, monkeypatch, capsys):
     (tmp_path / "file_name=1_A.csv").mkdir()
     (tmp_path / "file_name=1_A.csv" / "part.csv").write_text("h\n")
