@@ -1,3 +1,5 @@
+import uuid
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -92,3 +94,27 @@ def test_rerun_after_a_crash_before_the_ledger_gives_the_clean_result(spark):
     # The first attempt stopped here: silver holds the bars, the ledger and mart do not.
     J.run_incremental(spark, subset, crashed, 15)
     assert _rows(read_daily_mart(spark, crashed.mart)) == _rows(read_daily_mart(spark, clean.mart))
+
+
+def most_tasks(spark, job):
+    """The number of tasks in the largest stage that ``job`` runs."""
+    group = f"tasks-{uuid.uuid4().hex}"
+    spark.sparkContext.setJobGroup(group, "")
+    job()
+    spark.sparkContext.setJobGroup("", "")
+    tracker = spark.sparkContext.statusTracker()
+    stages = {s for j in tracker.getJobIdsForGroup(group) for s in tracker.getJobInfo(j).stageIds}
+    return max(found.numTasks for found in map(tracker.getStageInfo, stages) if found)
+
+
+def one_bar_responses(spark, n):
+    body = "timestamp,open,high,low,close,volume\r\n2024-01-01 10:00:00,1,1,1,1,5"
+    return spark.range(n).selectExpr(
+        "id AS request_id", "concat('S', id) AS symbol", "'INTRADAY' AS function", "'15min' AS interval",
+        "timestamp '2024-01-02 01:00:00' AS requested_at", "200 AS status", f"'{body}' AS body",
+    )
+
+
+def test_a_daily_load_reads_landed_files_many_to_a_task(spark, tmp_path):
+    responses = one_bar_responses(spark, 700)
+    assert most_tasks(spark, lambda: J.run_incremental(spark, responses, J.DailyStore(str(tmp_path)), 15)) <= 16

@@ -23,7 +23,7 @@ from tickmart.plans.feed_jobs import MONTHLY_SYMBOL_MART_SQL
 from tickmart.plans.mart_sql import mart_sql
 from tickmart.plans.publish_jobs import publish_daily_mart, read_daily_mart
 from tickmart.schema import BAR_COLUMNS, BAR_SCHEMA, MEASURES
-from tickmart.session import run_folder
+from tickmart.session import many_files_per_task, run_folder
 from tickmart.sinks import gold, search
 from tickmart.sinks.bronze import land_bars_csv, land_bars_csv_by_day, with_landing_day
 from tickmart.sinks.paths import path_exists
@@ -94,7 +94,8 @@ def _land_and_refresh(
     landed = read_bronze_typed(spark, store.bronze, days)
     own = landed.join(batch.select("file_name").distinct(), "file_name", "left_semi")
     columns = [field.name for field in SILVER_LANDED_SCHEMA]
-    fresh = staged.put(own.withColumn("date", utc_date("timestamp")).select(*columns), "landed")
+    with many_files_per_task(spark):
+        fresh = staged.put(own.withColumn("date", utc_date("timestamp")).select(*columns), "landed")
     dates = touched_dates(fresh)
     if not dates:
         return []
