@@ -115,6 +115,13 @@ def one_bar_responses(spark, n):
     )
 
 
+def test_a_full_load_reads_landed_files_many_to_a_task(spark, tmp_path):
+    one_bar_responses(spark, 700).write.parquet(f"{tmp_path}/feed_responses.parquet")
+    settings = spark.createDataFrame([("interval_minutes", "15")], "key string, value string")
+    settings.write.parquet(f"{tmp_path}/app_settings.parquet")
+    assert most_tasks(spark, lambda: J.full_load(spark, str(tmp_path))) <= 16  # folders are listed by 16
+
+
 def test_a_daily_load_reads_landed_files_many_to_a_task(spark, tmp_path):
     responses = one_bar_responses(spark, 700)
     assert most_tasks(spark, lambda: J.run_incremental(spark, responses, J.DailyStore(str(tmp_path)), 15)) <= 16

@@ -138,13 +138,14 @@ def full_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     land_bars_csv(spark, bars.where(F.col("function") == feed.MONTHLY), f"{base}/bronze/monthly")
     landed = read_bronze_typed(spark, f"{base}/bronze/intraday").select(*BAR_COLUMNS)
     mart = marts.symbol_mart(dedup.dedup_exact(landed), n)
-    snapshot, _ = gold.publish(
-        mart,
-        [
-            lambda m: gold.write_snapshot(m, f"{base}/gold"),
-            lambda m: search.write_documents(spark, search.to_documents(m), f"{base}/index"),
-        ],
-    )
+    with many_files_per_task(spark):
+        snapshot, _ = gold.publish(
+            mart,
+            [
+                lambda m: gold.write_snapshot(m, f"{base}/gold"),
+                lambda m: search.write_documents(spark, search.to_documents(m), f"{base}/index"),
+            ],
+        )
     return gold.read_mart(spark, snapshot)
 
 
