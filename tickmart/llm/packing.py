@@ -17,6 +17,7 @@ from __future__ import annotations
 
 import bisect
 import os
+import re
 import zlib
 from collections import Counter
 from collections.abc import Iterator
@@ -32,10 +33,21 @@ from tickmart.sinks.stage import StagedTables
 PIECE_SCHEMA = "doc_id long, piece int, start long, length long, ids_crc32 long"
 
 
+# Runs of letters and of other characters, where both are plain ones.  A word is left whole
+# from where it has an apostrophe (as in "don't"), a combining mark or a letter beyond Latin-1.
+_LETTER, _OTHER = "A-Za-zÀ-ÖØ-öø-ÿ", r"\t\n\r!-&(-@\[-`{-~"
+_RUNS = re.compile(f"[{_LETTER}]++(?![^{_OTHER} ])|[{_OTHER}]++(?![^{_LETTER} ])|[^ ]+")
+_WORDS = re.compile("[^ ]+")
+
+
 class _WordIds:
-    """Ids of texts under a tokenizer that never joins characters across a space."""
+    """Ids of texts under a tokenizer that never joins characters across a space.
+
+    If it doesn't join letters with punctuation or digits either, a word is looked
+    up without those around it, as there are far fewer such words.
+    """
 
-    most_words = 250_000
+    most_words = 400_000
 
     def __init__(self, tokenizer_json: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
@@ -43,21 +55,24 @@ class _WordIds:
 
         self._tokenizer = Tokenizer.from_str(tokenizer_json)
         self._tokenizer.encode_special_tokens = True
-        self._words: dict[str, bytes] = {"": b""}
+        splitter = self._tokenizer.pre_tokenizer
+        apart = splitter and [span for _, span in splitter.pre_tokenize_str("a,b1c")] == [(i, i + 1) for i in range(5)]
+        self._split = (_RUNS if apart else _WORDS).findall
+        self._words: dict[str, bytes] = {}
 
-    def encode(self, texts: list[str | None]) -> Iterator[bytes]:
-        split = [(text or "").split(" ") for text in texts]
+    def encode(self, texts: list[str | None]) -> list[bytes]:
+        split = [self._split(text or "") for text in texts]
         new = list({word for words in split for word in words if word not in self._words})
         for i in range(0, len(new), 5_000):
             part = new[i : i + 5_000]
             found = self._tokenizer.encode_batch_fast(part, add_special_tokens=False)
             self._words |= {w: np.array(e.ids, "<u4").tobytes() for w, e in zip(part, found)}
-        for words in split:
-            yield b"".join(map(self._words.__getitem__, words))
+        encoded = [b"".join(map(self._words.__getitem__, words)) for words in split]
         if len(self._words) > self.most_words:
             # The frequent words have been seen by now, so later ones aren't kept.
             for word in new:
                 del self._words[word]
+        return encoded
 
 
 def _word_ids(tokenizer_json: str) -> _WordIds:
