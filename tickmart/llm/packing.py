@@ -18,6 +18,7 @@ from __future__ import annotations
 import bisect
 import os
 import re
+import struct
 import zlib
 from collections import Counter
 from collections.abc import Iterator
@@ -47,7 +48,7 @@ class _WordIds:
     up without those around it, as there are far fewer such words.
     """
 
-    most_words = 400_000
+    most_words = 800_000
 
     def __init__(self, tokenizer_json: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
@@ -66,7 +67,7 @@ class _WordIds:
         for i in range(0, len(new), 5_000):
             part = new[i : i + 5_000]
             found = self._tokenizer.encode_batch_fast(part, add_special_tokens=False)
-            self._words |= {w: np.array(e.ids, "<u4").tobytes() for w, e in zip(part, found)}
+            self._words |= {w: struct.pack(f"<{len(e)}I", *e.ids) for w, e in zip(part, found)}
         encoded = [b"".join(map(self._words.__getitem__, words)) for words in split]
         if len(self._words) > self.most_words:
             # The frequent words have been seen by now, so later ones aren't kept.
